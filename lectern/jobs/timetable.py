@@ -207,3 +207,4 @@ def value_histogram(spark, data_dir, bins: int = 30):
 def dense_row_number(spark, data_dir):
     lines = _activities(spark, data_dir).select("row_id", "loaded_at")
     return dense_number(lines, ["loaded_at", "row_id"], "seq").select("row_id", "seq")
+

@@ -76,7 +76,7 @@ cohort AS (
   FROM picked p LEFT JOIN progs g ON g.abbreviation = p.programme
 )"""
 
-_BREAKS = _COHORT + """,
+_BREAKS_PART = """
 breaks AS (
   SELECT row_id, course, date, programme, study_year, year,
          greatest(coalesce(date_diff('second', end_ts,
@@ -85,14 +85,16 @@ breaks AS (
                   0.0) AS break_hours
   FROM cohort WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
 )"""
+_BREAKS = _COHORT + "," + _BREAKS_PART
 
-_CONTACT = _COHORT + """,
+_CONTACT_PART = """
 contact AS (
   SELECT date, programme, study_year, sum(hours) AS contact_hours, sum(size) AS size
   FROM cohort GROUP BY date, programme, study_year HAVING sum(hours) <> 0
 )"""
+_CONTACT = _COHORT + "," + _CONTACT_PART
 
-_SPAN = _COHORT + """,
+_SPAN_PART = """
 span0 AS (
   SELECT date, programme, study_year, min(start_ts) AS first_start, max(end_ts) AS last_end,
          sum(size) AS size
@@ -105,6 +107,7 @@ span AS (
   WHERE date_diff('second', first_start, last_end) IS NOT NULL
     AND date_diff('second', first_start, last_end) <> 0
 )"""
+_SPAN = _COHORT + "," + _SPAN_PART
 
 _TEACHERS = _COHORT + """,
 cand AS (
@@ -213,13 +216,15 @@ COHORT_SESSIONS = "WITH " + _COHORT + " SELECT * FROM cohort"
 
 SESSION_BREAKS = "WITH " + _BREAKS + " SELECT * FROM breaks"
 
-LONG_BREAK_RATE = "WITH " + _BREAKS + """,
-days AS (SELECT max(break_hours) AS longest FROM breaks GROUP BY date, programme, study_year)
+_LONG_BREAK_SELECT = """
 SELECT count(*) AS n_total, count(*) FILTER (WHERE longest >= 2) AS n_violations,
        CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE longest >= 2) / count(*) END
          AS pct,
        coalesce((SELECT sum(break_hours) FROM breaks), 0.0) AS total_break_hours
 FROM days"""
+_BREAK_DAYS = """
+days AS (SELECT max(break_hours) AS longest FROM breaks GROUP BY date, programme, study_year)"""
+LONG_BREAK_RATE = "WITH " + _BREAKS + "," + _BREAK_DAYS + _LONG_BREAK_SELECT
 
 BREAK_HOURS_RANKING = "WITH " + _BREAKS + """,
 totals AS (SELECT programme, sum(break_hours) AS hours FROM breaks GROUP BY programme)
@@ -233,10 +238,11 @@ SELECT date, programme, study_year, contact_hours, size, contact_hours < 4 AS un
        contact_hours > 6 AS over_6h
 FROM contact"""
 
-CONTACT_HOURS_RATES = ("WITH " + _CONTACT + " SELECT 'under_4h' AS metric, * FROM ("
+_CONTACT_RATES_SELECT = (" SELECT 'under_4h' AS metric, * FROM ("
                        + _rate("contact", "contact_hours < 4") + ") UNION ALL "
                        + "SELECT 'over_6h', * FROM (" + _rate("contact", "contact_hours > 6")
                        + ")")
+CONTACT_HOURS_RATES = "WITH " + _CONTACT + _CONTACT_RATES_SELECT
 
 DAILY_SPAN = "WITH " + _SPAN + """
 SELECT date, programme, study_year, first_start, last_end, span_hours, size,
@@ -260,11 +266,12 @@ SELECT date, programme, first_start, last_start + INTERVAL 6300 SECOND AS day_en
        isodow(date) = 5 AND hour(last_start) = 15 AS late_friday
 FROM days"""
 
-SPAN_RATES = ("WITH " + _SPAN + " SELECT 'long_day' AS metric, * FROM ("
+_SPAN_RATES_SELECT = (" SELECT 'long_day' AS metric, * FROM ("
               + _rate("span", "span_hours > 8.75") + ") UNION ALL SELECT 'first_and_last', * "
               + "FROM (" + _rate("span", "first_hour AND last_hour") + ") UNION ALL "
               + "SELECT 'late_friday', * FROM ("
               + _rate("(SELECT * FROM span WHERE isodow(date) = 5)", "last_hour") + ")")
+SPAN_RATES = "WITH " + _SPAN + _SPAN_RATES_SELECT
 
 PROGRAMME_HOURS_RANKING = "WITH " + _COHORT + """,
 totals AS (SELECT programme, sum(hours) AS hours FROM cohort GROUP BY programme

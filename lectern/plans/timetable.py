@@ -311,3 +311,32 @@ def approx_course_counts(activities: DataFrame, rsd: float = 0.01) -> DataFrame:
                                                            F.col("hostkey_1"))).alias("course")))
     return per_line.groupBy("programme").agg(
         F.approx_count_distinct("course", rsd).alias("n_courses_approx"))
+
+
+# ---------------------------------------------------------------- typed load
+
+WHOLE_NUMBER = r"^\s*[0-9]+\s*$"
+
+
+def validate_lines(activities: DataFrame) -> DataFrame:
+    """Typed lines with ``reason`` = why a line is rejected (null when valid).
+
+    Valid: the date reads in either layout, start and end read as clock
+    times with end >= start, and size is empty or a whole number >= 0.
+    """
+    date, _ = D.activity_date(F.col("date"))
+    start = D.combine_date_time(date, F.col("start"))
+    end = D.combine_date_time(date, F.col("end"))
+    size_ok = F.col("size").isNull() | (F.col("size").rlike(WHOLE_NUMBER)
+                                        & F.trim(F.col("size")).try_cast("int").isNotNull())
+    reason = (F.when(date.isNull(), F.lit("bad_date"))
+              .when(start.isNull(), F.lit("bad_start"))
+              .when(end.isNull(), F.lit("bad_end"))
+              .when(end < start, F.lit("end_before_start"))
+              .when(~size_ok, F.lit("bad_size")))
+    return activities.select(
+        "row_id", "extract", "name", "description", "hostkey", "hostkey_1", "activity_type",
+        date.alias("date"), start.alias("start_ts"), end.alias("end_ts"),
+        F.trim(F.col("size")).try_cast("int").alias("size"), "room", "loaded_at",
+        reason.alias("reason"), F.col("date").alias("date_text"), F.col("start").alias("start_text"),
+        F.col("end").alias("end_text"), F.col("size").alias("size_text"))

@@ -8,14 +8,14 @@ deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+def _schema(spec: str) -> str:
+    return " ".join(spec.split())
 
 
-SCHEMAS: dict[str, T.StructType] = {
+# DDL strings: readers accept them directly and no session is needed to import them.
+SCHEMAS: dict[str, str] = {
     "activities": _schema(
         "row_id bigint, extract string, name string, description string, "
         "hostkey string, hostkey_1 string, activity_type string, date string, "
