@@ -11,9 +11,12 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layouts of activity date text: day first with minutes, and ISO with seconds.
+# Layouts of activity date text: day first with minutes, and ISO with seconds,
+# each with the text shape it accepts.
 DMY_LAYOUT = "d-M-yyyy HH:mm"
 ISO_LAYOUT = "yyyy-MM-dd HH:mm:ss"
+DMY_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4,} [0-9]{2}:[0-9]{2}$"
+ISO_SHAPE = r"^[0-9]{4,}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Clock time 'HH:mm:ss' with a real hour, minute and second.
 CLOCK_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
@@ -22,9 +25,16 @@ CLOCK_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
 SPREADSHEET_EPOCH = _dt.date(1899, 12, 30)
 
 
-def parse_date_layouts(c: Column, layouts: list[tuple[str, str]]) -> tuple[Column, Column]:
-    """Date read with the first layout that fits, and that layout's label."""
-    parsed = [(label, F.try_to_date(c, fmt)) for label, fmt in layouts]
+def parse_date_layouts(c: Column, layouts: list[tuple[str, str, str | None]]
+                       ) -> tuple[Column, Column]:
+    """Date read with the first layout that fits, and that layout's label.
+
+    A layout with a shape regex is only tried on text of that shape: a failed
+    parse costs an exception inside Spark, a regex test does not.
+    """
+    parsed = [(label, F.try_to_date(c, fmt) if shape is None
+               else F.when(c.rlike(shape), F.try_to_date(c, fmt)))
+              for label, fmt, shape in layouts]
     date = F.coalesce(*[p for _, p in parsed])
     label = F.lit(None).cast("string")
     for lab, p in reversed(parsed):
@@ -34,7 +44,8 @@ def parse_date_layouts(c: Column, layouts: list[tuple[str, str]]) -> tuple[Colum
 
 def activity_date(c: Column) -> tuple[Column, Column]:
     """Activity date text, day first or ISO; invalid dates give null."""
-    return parse_date_layouts(c, [("dmy", DMY_LAYOUT), ("iso", ISO_LAYOUT)])
+    return parse_date_layouts(c, [("dmy", DMY_LAYOUT, DMY_SHAPE),
+                                  ("iso", ISO_LAYOUT, ISO_SHAPE)])
 
 
 def clock_seconds(c: Column) -> Column:
@@ -48,9 +59,7 @@ def clock_seconds(c: Column) -> Column:
 
 def at_seconds(date: Column, seconds: Column) -> Column:
     """Timestamp ``seconds`` after midnight of ``date`` (timestamp_ntz)."""
-    midnight = F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
-                                    F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_add("SECOND", seconds, midnight)
+    return F.timestamp_add("SECOND", seconds, date.cast("timestamp_ntz"))
 
 
 def combine_date_time(date: Column, clock_text: Column) -> Column:

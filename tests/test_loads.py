@@ -77,3 +77,15 @@ def test_workbook_cells_shared_inline_and_skipped():
            '<c r="D2" t="s"><v>1</v></c></row>')
     rows = sheet_rows(_xlsx(xml, ["Banner", "Jansen"]))
     assert rows == [["Banner"], ["2013", None, "Été", "Jansen"]]
+
+
+def test_delimited_latin1_with_repeated_header(spark, scratch_dir):
+    from lectern.sources.csv import read_delimited
+    path = f"{scratch_dir}/extract.csv"
+    # made-up extract lines for the test
+    text = "Naam;Hostkey;Hostkey;Grootte\r\n Café B1 x ;201400001;NA;10\r\nP B2 y;;#SPLUS1; 20 \r\n"
+    with open(path, "wb") as fh:
+        fh.write(text.encode("latin-1"))
+    df = read_delimited(spark, path, names=["name", "hostkey", "hostkey_1", "size"])
+    rows = [tuple(r) for r in df.orderBy("name").collect()]
+    assert rows == [("Café B1 x", 201400001, None, 10), ("P B2 y", None, "#SPLUS1", 20)]
