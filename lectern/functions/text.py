@@ -15,21 +15,31 @@ def scrub_placeholder(c: Column, filler: str | None = None) -> Column:
     return F.when(c.startswith("#"), F.lit(filler)).otherwise(c)
 
 
-def digit_runs(c: Column) -> Column:
-    """Every maximal run of ASCII digits, as an array of text (empty for null)."""
-    return F.coalesce(F.regexp_extract_all(c, F.lit("[0-9]+"), 0),
+# Leading zeros of a digit run, and a whole digit run of at most 18 digits (fits a bigint).
+LEADING_ZEROS = r"(?<![0-9])0+(?=[0-9])"
+CODE_RUN = r"(?<![0-9])[0-9]{1,18}(?![0-9])"
+
+
+def digit_runs(c: Column, pattern: str = "[0-9]+") -> Column:
+    """Every match of ``pattern`` (by default each maximal ASCII digit run), as text.
+
+    Null text gives an empty array.
+    """
+    return F.coalesce(F.regexp_extract_all(c, F.lit(pattern), 0),
                       F.array().cast("array<string>"))
 
 
 def course_codes(*cols: Column) -> Column:
-    """Distinct numeric course codes found in the given key columns.
+    """Distinct course codes found in the given key columns, as canonical digit text.
 
-    Cells starting with '#' are placeholders and yield nothing. Runs too long
-    for a 64-bit integer are left out.
+    Cells starting with '#' are placeholders and yield nothing. Leading zeros
+    are dropped, so equal numbers give equal text; runs longer than 18 digits
+    are left out. Built from regular expressions only (no lambda functions),
+    so the projection stays inside whole-stage code generation.
     """
-    runs = F.concat(*[digit_runs(scrub_placeholder(c)) for c in cols])
-    codes = F.transform(runs, lambda r: r.try_cast("bigint"))
-    return F.array_distinct(F.filter(codes, lambda x: x.isNotNull()))
+    runs = [digit_runs(F.regexp_replace(scrub_placeholder(c), LEADING_ZEROS, ""), CODE_RUN)
+            for c in cols]
+    return F.array_distinct(F.concat(*runs))
 
 
 def first_word(c: Column) -> Column:

@@ -90,7 +90,8 @@ def with_session_fields(df: DataFrame) -> DataFrame:
 def course_sessions(activities: DataFrame) -> DataFrame:
     """One row per line and distinct course code, before repeats collapse."""
     return (typed_lines(activities)
-            .select("*", F.explode("codes").alias("course")).drop("codes"))
+            .select("*", F.explode(F.col("codes").cast("array<bigint>")).alias("course"))
+            .drop("codes"))
 
 
 CLEAN_COLUMNS = ["row_id", "course", "date", "start_ts", "end_ts", "hours", "year", "size",
@@ -116,12 +117,12 @@ def course_code_audit(activities: DataFrame, min_code: int = 10_000_000) -> Data
     Codes are compared as numbers. Runs too long for a 64-bit number are
     reported together in one row with a null code.
     """
-    runs = F.concat(X.digit_runs(X.scrub_placeholder(F.col("hostkey"))),
-                    X.digit_runs(X.scrub_placeholder(F.col("hostkey_1"))))
-    as_code = lambda r: F.when(F.length(F.ltrim(r, F.lit("0"))) <= 18, r.try_cast("bigint"))
-    per_line = F.array_distinct(F.transform(runs, as_code))
-    found = activities.select(F.explode(per_line).alias("code"))
-    return (found.groupBy("code").agg(F.count(F.lit(1)).alias("n_lines"))
+    canon = [X.digit_runs(F.regexp_replace(X.scrub_placeholder(F.col(c)), X.LEADING_ZEROS, ""))
+             for c in ("hostkey", "hostkey_1")]
+    per_line = F.array_distinct(F.concat(*canon))
+    found = activities.select(F.explode(per_line).alias("run"))
+    code = F.when(F.length("run") <= 18, F.col("run").cast("bigint"))
+    return (found.groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("n_lines"))
             .select("code", "n_lines",
                     F.coalesce(F.col("code") > min_code, F.lit(False)).alias("valid")))
 
@@ -143,11 +144,12 @@ def cohort_year(name: Column, level: Column) -> Column:
     return year
 
 
-def with_cohort(df: DataFrame) -> DataFrame:
+def with_cohort(df: DataFrame, drop: bool = True) -> DataFrame:
+    """Adds level and study_year; rows without a study year are dropped unless ``drop`` is off."""
     level = cohort_level(F.col("name"))
-    return (df.withColumn("level", level)
-            .withColumn("study_year", cohort_year(F.col("name"), level))
-            .where(F.col("study_year").isNotNull()))
+    out = (df.withColumn("level", level)
+           .withColumn("study_year", cohort_year(F.col("name"), level)))
+    return out.where(F.col("study_year").isNotNull()) if drop else out
 
 
 def classify_cohort(activities: DataFrame) -> DataFrame:

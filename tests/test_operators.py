@@ -17,7 +17,7 @@ def test_course_codes_placeholders_suffixes_and_duplicates(spark):
     rows = [(1, "201400001", "201400001"), (2, "201400001 v3", "#SPLUS9A"),
             (3, "#SPLUS1", "#SPLUS2"), (4, None, "000123"), (5, None, None)]
     df = spark.createDataFrame(rows, "id int, a string, b string")
-    got = {r.id: sorted(r.codes) for r in
+    got = {r.id: sorted(int(c) for c in r.codes) for r in
            df.select("id", X.course_codes(F.col("a"), F.col("b")).alias("codes")).collect()}
     assert got == {1: [201400001], 2: [3, 201400001], 3: [], 4: [123], 5: []}
 
