@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.jobs.timetable import cohort_frame, session_lines
+from lectern.jobs.timetable import cohort_frame, day_frame, session_lines
 from lectern.operators import kpi
 from lectern.plans import rooms as R
 from lectern.plans import serial as S
@@ -36,7 +36,7 @@ def cohort_sessions_build(spark, data_dir):
 
 def student_day_kpi_report(spark, data_dir):
     """All cohort-day rates (breaks, contact hours, spans) in one table."""
-    sessions = reuse(cohort_frame(spark, data_dir))
+    sessions = reuse(day_frame(spark, data_dir))
     breaks = TT.long_break_rate(TT.session_breaks(sessions)).select(
         F.lit("long_break").alias("metric"), *kpi.RATE_COLUMNS)
     contact = TT.contact_hours_rates(TT.daily_contact_hours(sessions))
@@ -47,7 +47,7 @@ def student_day_kpi_report(spark, data_dir):
 
 def programme_ranking_report(spark, data_dir):
     """The four programme rankings (breaks, contact hours, size, span) in one table."""
-    sessions = reuse(cohort_frame(spark, data_dir))
+    sessions = reuse(day_frame(spark, data_dir))
     parts = [
         ("breaks", TT.break_hours_ranking(TT.session_breaks(sessions)), "hours"),
         ("contact_hours", TT.programme_hours_ranking(sessions), "hours"),
@@ -64,7 +64,7 @@ def programme_ranking_report(spark, data_dir):
 
 def teacher_workload_report(spark, data_dir):
     """Teacher-day rates, written with the teacher hours ranking."""
-    rows = reuse(TE.teacher_sessions(cohort_frame(spark, data_dir),
+    rows = reuse(TE.teacher_sessions(day_frame(spark, data_dir),
                                      read_table(spark, data_dir, "course_teachers")))
     base = job_path(spark, "teacher_workload_report")
     write_report(TE.teacher_hours_ranking(rows), base + "/ranking")

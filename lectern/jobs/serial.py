@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern.plans import serial as S
 from lectern.plans import timetable as TT
 from lectern.plans import trends as TR
-from lectern.jobs.timetable import cohort_frame
+from lectern.jobs.timetable import day_frame
 from lectern.sources.tables import read_table
 
 
@@ -47,17 +47,17 @@ def course_contact_flags(spark, data_dir):
 # ---------------------------------------------------------------- trends
 
 def monthly_trend(spark, data_dir):
-    return TR.monthly_trend(TT.daily_span(cohort_frame(spark, data_dir)),
+    return TR.monthly_trend(TT.daily_span(day_frame(spark, data_dir)),
                             serial_sessions(spark, data_dir))
 
 
 def monthly_programme_trend(spark, data_dir):
-    return TR.monthly_programme_trend(TT.daily_span(cohort_frame(spark, data_dir)),
+    return TR.monthly_programme_trend(TT.daily_span(day_frame(spark, data_dir)),
                                       serial_sessions(spark, data_dir))
 
 
 def top_programme_trend(spark, data_dir):
-    cohort = cohort_frame(spark, data_dir)
+    cohort = day_frame(spark, data_dir)
     trend = TR.cohort_programme_trend(TT.daily_span(cohort))
     return TR.top_programme_trend(trend, TT.programme_hours_ranking(cohort))
 

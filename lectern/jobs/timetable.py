@@ -23,9 +23,14 @@ def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activities")
 
 
-def cohort_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_frame(spark: SparkSession, data_dir: str, lean: bool = False) -> DataFrame:
+    """Cohort sessions; ``lean`` leaves out name, activity type and room."""
     return TT.cohort_sessions(_activities(spark, data_dir),
-                              read_table(spark, data_dir, "programmes"))
+                              read_table(spark, data_dir, "programmes"), lean)
+
+
+def day_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_frame(spark, data_dir, lean=True)
 
 
 def session_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,31 +63,31 @@ def cohort_sessions(spark, data_dir):
 
 
 def session_breaks(spark, data_dir):
-    return TT.session_breaks(cohort_frame(spark, data_dir))
+    return TT.session_breaks(day_frame(spark, data_dir))
 
 
 def long_break_rate(spark, data_dir):
-    return TT.long_break_rate(TT.session_breaks(cohort_frame(spark, data_dir)))
+    return TT.long_break_rate(TT.session_breaks(day_frame(spark, data_dir)))
 
 
 def break_hours_ranking(spark, data_dir):
-    return TT.break_hours_ranking(TT.session_breaks(cohort_frame(spark, data_dir)))
+    return TT.break_hours_ranking(TT.session_breaks(day_frame(spark, data_dir)))
 
 
 def break_hours_by_year(spark, data_dir):
-    return TT.break_hours_by_year(TT.session_breaks(cohort_frame(spark, data_dir)))
+    return TT.break_hours_by_year(TT.session_breaks(day_frame(spark, data_dir)))
 
 
 def daily_contact_hours(spark, data_dir):
-    return TT.daily_contact_hours(cohort_frame(spark, data_dir))
+    return TT.daily_contact_hours(day_frame(spark, data_dir))
 
 
 def contact_hours_rates(spark, data_dir):
-    return TT.contact_hours_rates(TT.daily_contact_hours(cohort_frame(spark, data_dir)))
+    return TT.contact_hours_rates(TT.daily_contact_hours(day_frame(spark, data_dir)))
 
 
 def daily_span(spark, data_dir):
-    return TT.daily_span(cohort_frame(spark, data_dir))
+    return TT.daily_span(day_frame(spark, data_dir))
 
 
 def daily_span_fixed_slot(spark, data_dir):
@@ -90,23 +95,23 @@ def daily_span_fixed_slot(spark, data_dir):
 
 
 def span_rates(spark, data_dir):
-    return TT.span_rates(TT.daily_span(cohort_frame(spark, data_dir)))
+    return TT.span_rates(TT.daily_span(day_frame(spark, data_dir)))
 
 
 def programme_hours_ranking(spark, data_dir):
-    return TT.programme_hours_ranking(cohort_frame(spark, data_dir))
+    return TT.programme_hours_ranking(day_frame(spark, data_dir))
 
 
 def programme_size_ranking(spark, data_dir):
-    return TT.programme_size_ranking(cohort_frame(spark, data_dir))
+    return TT.programme_size_ranking(day_frame(spark, data_dir))
 
 
 def programme_span_ranking(spark, data_dir):
-    return TT.programme_span_ranking(TT.daily_span(cohort_frame(spark, data_dir)))
+    return TT.programme_span_ranking(TT.daily_span(day_frame(spark, data_dir)))
 
 
 def approx_session_length_quantiles(spark, data_dir):
-    return TT.session_length_quantiles(cohort_frame(spark, data_dir))
+    return TT.session_length_quantiles(day_frame(spark, data_dir))
 
 
 def approx_course_counts(spark, data_dir):
@@ -121,7 +126,7 @@ def _roster(spark, data_dir):
 
 
 def teacher_rows(spark, data_dir):
-    return TE.teacher_sessions(cohort_frame(spark, data_dir),
+    return TE.teacher_sessions(day_frame(spark, data_dir),
                                read_table(spark, data_dir, "course_teachers"))
 
 

@@ -168,20 +168,30 @@ COHORT_COLUMNS = ["row_id", "course", "date", "start_ts", "end_ts", "hours", "ye
                   "activity_type", "room"]
 
 
-def cohort_sessions(activities: DataFrame, programmes: DataFrame) -> DataFrame:
+LEAN_DROPPED = ("name", "activity_type", "room")
+
+
+def cohort_sessions(activities: DataFrame, programmes: DataFrame,
+                    lean: bool = False) -> DataFrame:
     """One session per (start_ts, study_year, programme), smallest (row_id, course).
 
     Collapsing repeated lines first would not change the result: a collapsed
     group shares name and start, so its smallest row is also the smallest of
-    its cohort group. The collapse shuffle is therefore skipped.
+    its cohort group. The collapse shuffle is therefore skipped. ``lean``
+    leaves out name, activity type and room, which the day KPIs never read, so
+    the kept row carried through the shuffle is small.
     """
     lines = (course_sessions(activities)
              .where(F.col("date").isNotNull())
              .withColumn("programme", X.first_word(F.col("name"))))
     cohorts = with_cohort(lines).drop("description")
+    if lean:
+        cohorts = cohorts.drop(*LEAN_DROPPED)
     kept = keep_first(cohorts, ["start_ts", "study_year", "programme"], ["row_id", "course"])
     named = kept.join(programme_names(programmes), "programme", "left")
-    return with_session_fields(named).select(*COHORT_COLUMNS)
+    hours = F.coalesce(D.hours_between(F.col("start_ts"), F.col("end_ts")), F.lit(0.0))
+    named = named.withColumn("hours", hours).withColumn("year", F.year("date"))
+    return named.select(*[c for c in COHORT_COLUMNS if not (lean and c in LEAN_DROPPED)])
 
 
 # ---------------------------------------------------------------- cohort-day KPIs
