@@ -64,3 +64,11 @@ def top_programme_trend(spark, data_dir):
 
 def yearly_trend(spark, data_dir):
     return TR.yearly_trend(monthly_trend(spark, data_dir))
+
+
+def serial_programme_span_ranking(spark, data_dir):
+    return S.programme_span_ranking(serial_sessions(spark, data_dir))
+
+
+def serial_teacher_span_ranking(spark, data_dir):
+    return S.teacher_span_ranking(serial_sessions(spark, data_dir))

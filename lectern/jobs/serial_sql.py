@@ -126,3 +126,22 @@ m AS (
 SELECT population, year, sum(mean_span_hours) AS sum_of_means,
        avg(mean_span_hours) AS mean_of_means
 FROM m GROUP BY population, year"""
+
+SERIAL_PROGRAMME_SPAN_RANKING = "WITH " + _DECODED + """,
+totals AS (SELECT population, programme, sum(span_hours) AS hours FROM pdays
+           GROUP BY population, programme)
+SELECT population, programme, hours,
+       CAST(rank() OVER (PARTITION BY population ORDER BY hours DESC) AS INTEGER) AS rank
+FROM totals WHERE hours IS NOT NULL AND hours <> 0
+QUALIFY rank() OVER (PARTITION BY population ORDER BY hours DESC) <= 10"""
+
+SERIAL_TEACHER_SPAN_RANKING = "WITH " + _DECODED + """,
+t AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY teacher, start_ts ORDER BY sheet_row) AS rn
+    FROM ser WHERE teacher IS NOT NULL) WHERE rn = 1
+),
+td AS (SELECT teacher, date_diff('second', min(start_ts), max(end_ts)) / 3600.0 AS span
+       FROM t GROUP BY teacher, date),
+totals AS (SELECT teacher, sum(span) AS hours FROM td GROUP BY teacher)
+""" + _rank("totals", "hours", "teacher, hours")

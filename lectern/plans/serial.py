@@ -112,3 +112,21 @@ def course_contact_flags(sheet: DataFrame, short: float = 4.0, long: float = 6.0
               .agg(F.sum("hours").alias("hours")).where(F.col("hours") != 0))
     return totals.select("course", "hours", (F.col("hours") < short).alias("under_4h"),
                          (F.col("hours") > long).alias("over_6h"))
+
+
+def programme_span_ranking(sessions: DataFrame, n: int | None = 10) -> DataFrame:
+    """Programmes ranked by summed (date, programme) day span, for all and part-time rows."""
+    out = None
+    for name, pop in populations(sessions):
+        totals = programme_days(pop).groupBy("programme").agg(F.sum("span_hours").alias("hours"))
+        ranked = kpi.ranking(totals, "hours", n).select(
+            F.lit(name).alias("population"), "programme", "hours", "rank")
+        out = ranked if out is None else out.unionByName(ranked)
+    return out
+
+
+def teacher_span_ranking(sessions: DataFrame, n: int | None = 10) -> DataFrame:
+    """Teachers ranked by summed daily span (first start to last end per teacher-day)."""
+    totals = teacher_span_days(sessions).groupBy("teacher").agg(
+        F.sum("span_hours").alias("hours"))
+    return kpi.ranking(totals, "hours", n).select("teacher", "hours", "rank")
