@@ -49,9 +49,8 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "left") -> DataFr
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (a global aggregate) to every row.
 
-    The one-row side is broadcast - its size is fixed at one row - and joined
-    on a constant key, so the plan is a broadcast hash join with no shuffle of
-    ``df``.
+    The one-row side is broadcast - its size is fixed at one row - so ``df`` is
+    never shuffled; each row meets exactly one partner.
     """
     key = "_scalar_key"
     scalar = F.broadcast(one_row.withColumn(key, F.lit(0)))
