@@ -49,12 +49,14 @@ def activity_date(c: Column) -> tuple[Column, Column]:
 
 
 def clock_seconds(c: Column) -> Column:
-    """Seconds since midnight of 'HH:mm:ss' text, null if it does not read."""
-    ok = c.rlike(CLOCK_TEXT)
-    h = F.regexp_extract(c, CLOCK_TEXT, 1).try_cast("int")
-    m = F.regexp_extract(c, CLOCK_TEXT, 2).try_cast("int")
-    s = F.regexp_extract(c, CLOCK_TEXT, 3).try_cast("int")
-    return F.when(ok, h * 3600 + m * 60 + s)
+    """Seconds since midnight of 'HH:mm:ss' text, null if it does not read.
+
+    One shape test, then fixed-position substrings (no regex captures).
+    """
+    def part(pos: int) -> Column:
+        return F.substring(c, pos, 2).cast("int")
+
+    return F.when(c.rlike(CLOCK_TEXT), part(1) * 3600 + part(4) * 60 + part(7))
 
 
 def at_seconds(date: Column, seconds: Column) -> Column:

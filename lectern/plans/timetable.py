@@ -22,15 +22,26 @@ COHORT_DAY = ["date", "programme", "study_year"]
 
 # Cohort tokens in activity names (a space on both sides). Level is Master for
 # ' M. ' or ' M ' (case-sensitive); the study year is the first rule that
-# matches, ignoring case.
+# matches, ignoring case. Each bachelor rule is the set of tokens its pattern
+# accepts: B4 or MOD0?1[3-6]; B3 or MOD0?9, MOD10, MOD0?1[12]; B2 or MOD0?[5-8];
+# B1 or MOD0?[1-4].
 MASTER_TOKEN = " M.? "
-DROP_TOKEN = " M3 "
-M2_TOKEN = " M2 "
+DROP_TOKEN = "M3"
+M2_TOKEN = "M2"
+
+
+def _mod_tokens(*numbers: int) -> list[str]:
+    out = []
+    for n in numbers:
+        out += [f"MOD{n}", f"MOD0{n}"]
+    return out
+
+
 BACHELOR_YEARS = [
-    ("b4", " (B4|MOD0?1[3-6]) "),
-    ("b3", " (B3|MOD0?9|MOD10|MOD0?1[12]) "),
-    ("b2", " (B2|MOD0?[5-8]) "),
-    ("b1", " (B1|MOD0?[1-4]) "),
+    ("b4", ["B4", *_mod_tokens(13, 14, 15, 16)]),
+    ("b3", ["B3", "MOD9", "MOD09", "MOD10", *_mod_tokens(11, 12)]),
+    ("b2", ["B2", *_mod_tokens(5, 6, 7, 8)]),
+    ("b1", ["B1", *_mod_tokens(1, 2, 3, 4)]),
 ]
 
 # Placeholder teacher name that stands for "no teacher assigned".
@@ -131,24 +142,37 @@ def cohort_level(name: Column) -> Column:
     return F.when(name.rlike(MASTER_TOKEN), F.lit("Master")).otherwise(F.lit("Bachelor"))
 
 
-def cohort_year(name: Column, level: Column) -> Column:
-    """Study year from the name tokens, null when the row is to be dropped."""
-    def ci(pattern: str) -> Column:
-        return name.rlike("(?i)" + pattern)
+def interior_tokens(name: Column) -> Column:
+    """Upper-cased tokens of the name that have a space on both sides."""
+    tokens = F.split(F.upper(name), " ")
+    return F.slice(tokens, 2, F.greatest(F.size(tokens) - 2, F.lit(0)))
+
+
+def cohort_year(name: Column, level: Column, tokens: Column | None = None) -> Column:
+    """Study year from the name tokens, null when the row is to be dropped.
+
+    Tokens are compared as sets (no regular expressions), case ignored.
+    ``tokens`` may be a column already holding ``interior_tokens(name)``.
+    """
+    tokens = interior_tokens(name) if tokens is None else tokens
+
+    def has(*wanted: str) -> Column:
+        return F.arrays_overlap(tokens, F.array(*[F.lit(t) for t in wanted]))
 
-    year = F.when(name.isNull() | ci(DROP_TOKEN), F.lit(None).cast("string"))
-    year = year.when((level == "Master") & ci(M2_TOKEN), F.lit("m2"))
+    year = F.when(name.isNull() | has(DROP_TOKEN), F.lit(None).cast("string"))
+    year = year.when((level == "Master") & has(M2_TOKEN), F.lit("m2"))
     year = year.when(level == "Master", F.lit("m1"))
-    for label, pattern in BACHELOR_YEARS:
-        year = year.when(ci(pattern), F.lit(label))
+    for label, wanted in BACHELOR_YEARS:
+        year = year.when(has(*wanted), F.lit(label))
     return year
 
 
 def with_cohort(df: DataFrame, drop: bool = True) -> DataFrame:
     """Adds level and study_year; rows without a study year are dropped unless ``drop`` is off."""
-    level = cohort_level(F.col("name"))
-    out = (df.withColumn("level", level)
-           .withColumn("study_year", cohort_year(F.col("name"), level)))
+    out = (df.withColumn("level", cohort_level(F.col("name")))
+           .withColumn("_tokens", interior_tokens(F.col("name")))
+           .withColumn("study_year", cohort_year(F.col("name"), F.col("level"), F.col("_tokens")))
+           .drop("_tokens"))
     return out.where(F.col("study_year").isNotNull()) if drop else out
 
 
