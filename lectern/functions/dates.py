@@ -96,3 +96,18 @@ def iso_weekday(date: Column) -> Column:
 
 def is_friday(date: Column) -> Column:
     return F.dayofweek(date) == 6
+
+
+def iso_week_label(date: Column) -> Column:
+    """ISO week number as two-digit text ('01'..'53')."""
+    return F.lpad(F.weekofyear(date).cast("string"), 2, "0")
+
+
+def month_label(date: Column) -> Column:
+    """'YYYY/MM' label of a date."""
+    return F.date_format(date, "yyyy/MM")
+
+
+def clock_label(ts: Column) -> Column:
+    """'HH:mm' label of a timestamp."""
+    return F.date_format(ts, "HH:mm")

@@ -73,3 +73,34 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def in_set(c: Column, values: Sequence) -> Column:
+    """Membership that is never null: a null value is simply not in the set."""
+    return F.coalesce(c.isin(*values), F.lit(False))
+
+
+def recode(condition: Column, when_true, when_false) -> Column:
+    """Two-way choice; a null condition gives null (not the 'false' branch)."""
+    return F.when(condition, when_true).when(~condition, when_false)
+
+
+def aggregate_by(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None
+                 ) -> DataFrame:
+    """Grouped sum that leaves out rows with a null in any key."""
+    return (df.dropna(subset=list(keys)).groupBy(*keys)
+            .agg(F.sum(value).alias(out or value)))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str | Column], descending: Sequence[bool] = (),
+              order: str = "row_id") -> DataFrame:
+    """Stable multi-key sort with nulls last; ties keep the ``order`` column's order."""
+    desc = list(descending) + [False] * (len(keys) - len(descending))
+    cols = [(F.col(k) if isinstance(k, str) else k) for k in keys]
+    exprs = [c.desc_nulls_last() if d else c.asc_nulls_last() for c, d in zip(cols, desc)]
+    return df.orderBy(*exprs, F.col(order).asc())
+
+
+def head_rows(df: DataFrame, n: int = 6, order: str = "row_id") -> DataFrame:
+    """The first ``n`` rows in ``order`` (Spark keeps only the top n of each partition)."""
+    return df.orderBy(order).limit(n)

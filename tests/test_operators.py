@@ -120,3 +120,26 @@ def test_histogram_edges(spark):
     same = spark.createDataFrame([(2.0,), (2.0,)], "v double")
     got = {r.bin: r.n for r in kpi.equal_width_histogram(same, "v", 4).collect()}
     assert got == {1: 2, 2: 0, 3: 0, 4: 0}
+
+
+def test_small_relational_helpers(spark):
+    from lectern.operators.relational import aggregate_by, head_rows, in_set, recode, sort_rows
+    df = spark.createDataFrame([(1, "a", 2.0), (2, None, 3.0), (3, "a", None), (4, "b", 1.0),
+                                (5, "b", 1.0)], "row_id int, k string, v double")
+    flags = df.select("row_id", in_set(F.col("k"), ["a"]).alias("f"),
+                      recode(F.col("v") > 1.5, "hi", "lo").alias("r")).orderBy("row_id").collect()
+    assert [r.f for r in flags] == [True, False, True, False, False]
+    assert [r.r for r in flags] == ["hi", "hi", None, "lo", "lo"]
+    sums = {r.k: r.v for r in aggregate_by(df, ["k"], "v").collect()}
+    assert sums == {"a": 2.0, "b": 2.0}
+    ordered = [r.row_id for r in sort_rows(df, ["v"], [True]).collect()]
+    assert ordered == [2, 1, 4, 5, 3]
+    assert [r.row_id for r in head_rows(df, 2).collect()] == [1, 2]
+
+
+def test_date_labels(spark):
+    df = spark.createDataFrame([(dt.date(2016, 1, 1), dt.datetime(2016, 1, 1, 8, 5))],
+                               "d date, t timestamp_ntz")
+    r = df.select(D.iso_week_label(F.col("d")).alias("w"), D.month_label(F.col("d")).alias("m"),
+                  D.clock_label(F.col("t")).alias("c")).first()
+    assert (r.w, r.m, r.c) == ("53", "2016/01", "08:05")
