@@ -208,10 +208,15 @@ def cohort_sessions(activities: DataFrame, programmes: DataFrame,
     lines = (course_sessions(activities)
              .where(F.col("date").isNotNull())
              .withColumn("programme", X.first_word(F.col("name"))))
-    cohorts = with_cohort(lines).drop("description")
+    # Lines without a study year form their own groups, so they are dropped after
+    # keep-first through a flag in the kept row: a filter on the study year
+    # itself would be pushed below the projection and repeat the classification.
+    cohorts = (with_cohort(lines, drop=False).drop("description")
+               .withColumn("_classified", F.col("study_year").isNotNull()))
     if lean:
         cohorts = cohorts.drop(*LEAN_DROPPED)
     kept = keep_first(cohorts, ["start_ts", "study_year", "programme"], ["row_id", "course"])
+    kept = kept.where(F.col("_classified")).drop("_classified")
     named = kept.join(programme_names(programmes), "programme", "left")
     hours = F.coalesce(D.hours_between(F.col("start_ts"), F.col("end_ts")), F.lit(0.0))
     named = named.withColumn("hours", hours).withColumn("year", F.year("date"))

@@ -8,6 +8,7 @@ deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _schema(spec: str) -> str:
@@ -56,9 +57,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one raw table with its declared schema.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has task
+    slots (a small file written as one row group) is hash-redistributed on all
+    its columns, so the parsing that follows uses every core. Hashing needs no
+    sort (unlike round-robin, which sorts rows to stay deterministic). Large
+    inputs already have at least that many splits and are left alone.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots, *[F.col(f"`{c}`") for c in df.columns])
+    return df
