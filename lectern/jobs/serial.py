@@ -12,7 +12,7 @@ from lectern.sources.tables import read_table
 
 
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "serial_activities")
+    return read_table(spark, data_dir, "serial_activities", spread=True)
 
 
 def serial_sessions(spark, data_dir):

@@ -19,8 +19,9 @@ from lectern.plans import timetable as TT
 from lectern.sources.tables import read_table
 
 
-def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "activities")
+def _activities(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Raw activity lines; jobs that parse most columns spread a small scan over all cores."""
+    return read_table(spark, data_dir, "activities", spread=spread)
 
 
 def cohort_frame(spark: SparkSession, data_dir: str, lean: bool = False) -> DataFrame:
@@ -43,7 +44,7 @@ def scrub_placeholders(spark, data_dir):
 
 
 def date_text_parse(spark, data_dir):
-    return TT.parse_dates(_activities(spark, data_dir))
+    return TT.parse_dates(_activities(spark, data_dir, spread=False))
 
 
 def clean_activities(spark, data_dir):
@@ -51,11 +52,11 @@ def clean_activities(spark, data_dir):
 
 
 def course_code_audit(spark, data_dir):
-    return TT.course_code_audit(_activities(spark, data_dir))
+    return TT.course_code_audit(_activities(spark, data_dir, spread=False))
 
 
 def classify_cohort(spark, data_dir):
-    return TT.classify_cohort(_activities(spark, data_dir))
+    return TT.classify_cohort(_activities(spark, data_dir, spread=False))
 
 
 def cohort_sessions(spark, data_dir):
@@ -115,7 +116,7 @@ def approx_session_length_quantiles(spark, data_dir):
 
 
 def approx_course_counts(spark, data_dir):
-    return TT.approx_course_counts(_activities(spark, data_dir))
+    return TT.approx_course_counts(_activities(spark, data_dir, spread=False))
 
 
 # ---------------------------------------------------------------- teachers
@@ -195,12 +196,12 @@ def building_activity_mix(spark, data_dir):
 # ---------------------------------------------------------------- profiles
 
 def table_profile(spark, data_dir):
-    return _table_profile(_activities(spark, data_dir)).select(
+    return _table_profile(_activities(spark, data_dir, spread=False)).select(
         "column", "type", "n_rows", "n_nulls", "n_distinct")
 
 
 def distinct_counts(spark, data_dir):
-    return _distinct_counts(_activities(spark, data_dir), "extract",
+    return _distinct_counts(_activities(spark, data_dir, spread=False), "extract",
                             ["hostkey", "room", "date"], ["n_hostkeys", "n_rooms", "n_dates"])
 
 
@@ -210,6 +211,6 @@ def value_histogram(spark, data_dir, bins: int = 30):
 
 
 def dense_row_number(spark, data_dir):
-    lines = _activities(spark, data_dir).select("row_id", "loaded_at")
+    lines = _activities(spark, data_dir, spread=False).select("row_id", "loaded_at")
     return dense_number(lines, ["loaded_at", "row_id"], "seq").select("row_id", "seq")
 

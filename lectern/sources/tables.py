@@ -57,14 +57,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
 
     With ``spread``, a scan that yields fewer splits than the cluster has task
     slots (a small file written as one row group) is hash-redistributed on all
     its columns, so the parsing that follows uses every core. Hashing needs no
     sort (unlike round-robin, which sorts rows to stay deterministic). Large
-    inputs already have at least that many splits and are left alone.
+    inputs already have at least that many splits and are left alone. Leave it
+    off for jobs that read only a few columns: the hash on every column keeps
+    the scan from pruning the others.
     """
     reader = spark.read
     if name in SCHEMAS:
