@@ -68,12 +68,12 @@ def late_by_subcategory(spark, data_dir):
 
 
 def sales_by_customer(spark, data_dir):
-    star = W.sales_star(read_table(spark, data_dir, "sales_extract"))
+    star = W.sales_star(read_table(spark, data_dir, "sales_extract"), dims=("customer",))
     return W.sales_by(star, "customer", "customerid", "customer_name")
 
 
 def sales_by_product(spark, data_dir):
-    star = W.sales_star(read_table(spark, data_dir, "sales_extract"))
+    star = W.sales_star(read_table(spark, data_dir, "sales_extract"), dims=("product",))
     return W.sales_by(star, "product", "productid", "product_name")
 
 

@@ -107,19 +107,31 @@ def superstore_star(lines: DataFrame, returns: DataFrame) -> dict[str, DataFrame
             "sales": sales}
 
 
-def sales_star(extract: DataFrame) -> dict[str, DataFrame]:
-    """Product, customer and sales tables of the flat sales extract (repeats kept)."""
-    prod_attrs = ["product_name", "product_category"]
-    cust_attrs = ["customer_name", "customer_country"]
-    products = dense_dimension(extract, prod_attrs, "productid")
-    customers = dense_dimension(extract, cust_attrs, "customerid")
-    facts = extract.select(*prod_attrs, *cust_attrs,
-                           F.try_to_date(F.col("order_date_day"), MONTH_FIRST).alias("orderdate"),
-                           F.col("product_order_price_total").alias("sales"))
-    facts = attach_ids(attach_ids(facts, products, prod_attrs, "productid"),
-                       customers, cust_attrs, "customerid")
-    return {"product": products, "customer": customers,
-            "sales": facts.select("orderdate", "sales", "productid", "customerid")}
+SALES_DIMENSIONS = {
+    "product": (["product_name", "product_category"], "productid"),
+    "customer": (["customer_name", "customer_country"], "customerid"),
+}
+
+
+def sales_star(extract: DataFrame, dims: tuple[str, ...] = ("product", "customer")
+               ) -> dict[str, DataFrame]:
+    """Product, customer and sales tables of the flat sales extract (repeats kept).
+
+    ``dims`` limits which dimensions are built and attached to the fact, so a
+    report over one dimension does not number and join the other.
+    """
+    facts = extract.select(
+        *[a for d in dims for a in SALES_DIMENSIONS[d][0]],
+        F.try_to_date(F.col("order_date_day"), MONTH_FIRST).alias("orderdate"),
+        F.col("product_order_price_total").alias("sales"))
+    star = {}
+    for d in dims:
+        attrs, id_col = SALES_DIMENSIONS[d]
+        star[d] = dense_dimension(extract, attrs, id_col)
+        facts = attach_ids(facts, star[d], attrs, id_col)
+    ids = [SALES_DIMENSIONS[d][1] for d in ("product", "customer") if d in dims]
+    star["sales"] = facts.select("orderdate", "sales", *ids)
+    return star
 
 
 # ---------------------------------------------------------------- reports
