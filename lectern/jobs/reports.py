@@ -16,7 +16,7 @@ from lectern.plans import rooms as R
 from lectern.plans import serial as S
 from lectern.plans import teachers as TE
 from lectern.plans import timetable as TT
-from lectern.session import job_path, reuse
+from lectern.session import job_path, release, reuse
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
 
@@ -42,7 +42,9 @@ def student_day_kpi_report(spark, data_dir):
     contact = TT.contact_hours_rates(TT.daily_contact_hours(sessions))
     spans = TT.span_rates(TT.daily_span(sessions))
     report = breaks.unionByName(contact).unionByName(spans)
-    return _publish(spark, report, job_path(spark, "student_day_kpi_report"))
+    written = _publish(spark, report, job_path(spark, "student_day_kpi_report"))
+    release(sessions)
+    return written
 
 
 def programme_ranking_report(spark, data_dir):
@@ -59,7 +61,9 @@ def programme_ranking_report(spark, data_dir):
         rows = frame.select(F.lit(name).alias("ranking"), "programme",
                             F.col(measure).alias("value"), "rank")
         report = rows if report is None else report.unionByName(rows)
-    return _publish(spark, report, job_path(spark, "programme_ranking_report"))
+    written = _publish(spark, report, job_path(spark, "programme_ranking_report"))
+    release(sessions)
+    return written
 
 
 def teacher_workload_report(spark, data_dir):
@@ -68,7 +72,9 @@ def teacher_workload_report(spark, data_dir):
                                      read_table(spark, data_dir, "course_teachers")))
     base = job_path(spark, "teacher_workload_report")
     write_report(TE.teacher_hours_ranking(rows), base + "/ranking")
-    return _publish(spark, TE.teacher_workload_rates(rows), base + "/rates")
+    written = _publish(spark, TE.teacher_workload_rates(rows), base + "/rates")
+    release(rows)
+    return written
 
 
 def serial_timetable_build(spark, data_dir):
@@ -92,7 +98,9 @@ def serial_timetable_kpi_report(spark, data_dir):
                  F.concat_ws("_", F.lit("spread"), F.col("by"), F.col("population"))
                  .alias("metric"), *kpi.RATE_COLUMNS)]
     report = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return _publish(spark, report, job_path(spark, "serial_timetable_kpi_report"))
+    written = _publish(spark, report, job_path(spark, "serial_timetable_kpi_report"))
+    release(sessions)
+    return written
 
 
 def room_occupancy_report(spark, data_dir):
@@ -102,6 +110,7 @@ def room_occupancy_report(spark, data_dir):
     by_room = _publish(spark, R.room_occupancy_by_year(lines), base + "/rooms", ["year"])
     write_report(R.building_hours_by_year(by_room), base + "/buildings", ["year"])
     write_report(R.building_activity_mix(lines), base + "/activity_mix", ["year"])
+    release(lines)
     return by_room.select("year", "room", "hours", "n_bookings", "capacity", "pct")
 
 

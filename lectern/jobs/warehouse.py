@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.plans import warehouse as W
-from lectern.session import job_path
+from lectern.session import job_path, release, reuse
 from lectern.sources.sinks import WarehouseTarget, list_tables, publish_tables, read_back
 from lectern.sources.tables import read_table
 
@@ -81,8 +81,9 @@ def load_superstore(spark: SparkSession, data_dir: str,
                     target: WarehouseTarget | None = None) -> DataFrame:
     """Publish the order-line star; returns the published sales fact."""
     target = target or default_target(spark, "superstore")
-    star = W.superstore_star(_lines(spark, data_dir), _returns(spark, data_dir))
+    star = W.superstore_star(_lines(spark, data_dir), _returns(spark, data_dir), reuse)
     publish_tables(spark, star, target)
+    release(*star.values())
     return read_back(spark, target, "sales")
 
 
@@ -94,8 +95,9 @@ def load_sales(spark: SparkSession, data_dir: str,
                target: WarehouseTarget | None = None) -> DataFrame:
     """Publish the flat sales star; returns the published sales fact."""
     target = target or default_target(spark, "sales")
-    star = W.sales_star(read_table(spark, data_dir, "sales_extract"))
+    star = W.sales_star(read_table(spark, data_dir, "sales_extract"), materialize=reuse)
     publish_tables(spark, star, target)
+    release(*star.values())
     return read_back(spark, target, "sales")
 
 

@@ -276,21 +276,20 @@ def bootstrap_validation(spark: SparkSession, rows: DataFrame, key: str = "recor
 
     A resample gives every row a Poisson(1) weight from a hash of (seed,
     resample, key) - the distributed form of drawing n rows with replacement.
-    Each resample fits on rows of positive weight and scores rows of weight 0.
+    Each resample fits on rows of positive weight and scores rows of weight 0;
+    only its four confusion counts come back to the driver.
     """
     complete = design.complete(rows).persist()
-    parts = []
+    results = []
     for r in range(1, resamples + 1):
         weighted = complete.withColumn(
             "_w", poisson_weight(hash_uniform(F.lit(seed), F.lit(r), F.col(key))))
         model = fit_logistic(weighted.where(F.col("_w") > 0), design, weight="_w")
         scored = predict_logistic(model, weighted.where(F.col("_w") == 0), design)
-        stats = confusion_matrix(scored)
-        parts.append(stats.select(F.lit(r).alias("resample"),
-                                  (F.col("tp") + F.col("fn") + F.col("fp") + F.col("tn"))
-                                  .alias("n_out_of_bag"), "accuracy", "kappa"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        stats = confusion_matrix(scored).first()
+        results.append((r, stats.tp + stats.fn + stats.fp + stats.tn, stats.accuracy,
+                        stats.kappa))
+    complete.unpersist()
+    return spark.createDataFrame(
+        results, "resample int, n_out_of_bag bigint, accuracy double, kappa double")
 

@@ -8,7 +8,7 @@ decimals so totals do not depend on the order rows are added in.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,10 +92,19 @@ SUPERSTORE_FACT = ["row_id", "order_id", "order_date", "ship_date", "late", "sta
                    "order_quantity", "sales", "profit_value", "product_id", "customer_id"]
 
 
-def superstore_star(lines: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
-    """Product, customer, return-status and sales tables of the order-line extract."""
-    products = product_dimension(lines)
-    customers = customer_dimension(lines)
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def superstore_star(lines: DataFrame, returns: DataFrame,
+                    materialize: Callable[[DataFrame], DataFrame] = _same) -> dict[str, DataFrame]:
+    """Product, customer, return-status and sales tables of the order-line extract.
+
+    ``materialize`` is applied to each dimension before the fact is built from
+    it, so a publishing job computes every dimension once.
+    """
+    products = materialize(product_dimension(lines))
+    customers = materialize(customer_dimension(lines))
     flagged = (with_return_status(lines, returns)
                .withColumn("late", late_flag(ship_days(lines)))
                .withColumn("profit_value", X.parse_decimal_text(F.col("profit")))
@@ -113,8 +122,8 @@ SALES_DIMENSIONS = {
 }
 
 
-def sales_star(extract: DataFrame, dims: tuple[str, ...] = ("product", "customer")
-               ) -> dict[str, DataFrame]:
+def sales_star(extract: DataFrame, dims: tuple[str, ...] = ("product", "customer"),
+               materialize: Callable[[DataFrame], DataFrame] = _same) -> dict[str, DataFrame]:
     """Product, customer and sales tables of the flat sales extract (repeats kept).
 
     ``dims`` limits which dimensions are built and attached to the fact, so a
@@ -127,7 +136,7 @@ def sales_star(extract: DataFrame, dims: tuple[str, ...] = ("product", "customer
     star = {}
     for d in dims:
         attrs, id_col = SALES_DIMENSIONS[d]
-        star[d] = dense_dimension(extract, attrs, id_col)
+        star[d] = materialize(dense_dimension(extract, attrs, id_col))
         facts = attach_ids(facts, star[d], attrs, id_col)
     ids = [SALES_DIMENSIONS[d][1] for d in ("product", "customer") if d in dims]
     star["sales"] = facts.select("orderdate", "sales", *ids)

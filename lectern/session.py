@@ -77,3 +77,10 @@ def reuse(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def release(*frames: DataFrame) -> None:
+    """Drop cached copies made by ``reuse`` once their results are written."""
+    for df in frames:
+        if df.is_cached:
+            df.unpersist()
