@@ -7,6 +7,13 @@ folder of an update log (replaying a batch rewrites the same folder, so a
 restart never double counts). The current contact hours are the per-day sums
 over the smallest entry of every key in the log. Late lines (loaded after
 their session date) simply update their key; no watermark drops them.
+
+Because late lines must still count, the state keeps one small entry per
+cohort session and is never expired. For large timetables run the session
+with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
+which keeps state on local disk instead of the executor heap.
 """
 
 from __future__ import annotations
