@@ -18,11 +18,16 @@ def building(room):
     return F.substring(X.remove_first(room, OUTSIDE_PREFIX), 1, 2)
 
 
-def room_daily_hours(sessions: DataFrame) -> DataFrame:
-    """Hours per room and day, one booking per room and start time."""
+def room_daily_hours(sessions: DataFrame,
+                     dedupe_keys: tuple[str, ...] = ("room", "start_ts")) -> DataFrame:
+    """Hours per room and day, one booking per ``dedupe_keys`` (room and start time).
+
+    Other keys, such as (hours, date, room), count a booking once per value.
+    """
     booked = sessions.where(F.col("room").isNotNull() & F.col("date").isNotNull()).select(
-        "room", "start_ts", "row_id", "course", "date", "hours")
-    kept = keep_first(booked, ["room", "start_ts"], ["row_id", "course"])
+        *dict.fromkeys(["room", "start_ts", "row_id", "course", "date", "hours",
+                        *dedupe_keys]))
+    kept = keep_first(booked, list(dedupe_keys), ["row_id", "course"])
     return kept.groupBy("room", "date").agg(F.sum("hours").alias("hours"))
 
 

@@ -239,11 +239,19 @@ def session_breaks(sessions: DataFrame) -> DataFrame:
                         F.greatest(F.coalesce(gap, F.lit(0.0)), F.lit(0.0)).alias("break_hours"))
 
 
-def long_break_rate(breaks: DataFrame, min_hours: float = 2.0) -> DataFrame:
-    days = breaks.groupBy(*COHORT_DAY).agg(F.max("break_hours").alias("longest"),
-                                           F.sum("break_hours").alias("total"))
+def long_break_rate(breaks: DataFrame, min_hours: float = 2.0, min_count: int = 1,
+                    keys: list[str] | None = None) -> DataFrame:
+    """Rate of days with at least ``min_count`` breaks of ``min_hours`` or more.
+
+    ``keys`` is the day grain (cohort-day by default; (date, programme) for a
+    programme-day view).
+    """
+    keys = keys or COHORT_DAY
+    days = breaks.groupBy(*keys).agg(
+        F.count_if(F.col("break_hours") >= min_hours).alias("n_long"),
+        F.sum("break_hours").alias("total"))
     return days.agg(F.count(F.lit(1)).alias("n_total"),
-                    F.count_if(F.col("longest") >= min_hours).alias("n_violations"),
+                    F.count_if(F.col("n_long") >= min_count).alias("n_violations"),
                     F.sum("total").alias("total_break_hours")).select(
         "n_total", "n_violations", kpi.pct(F.col("n_violations"), F.col("n_total")).alias("pct"),
         F.coalesce(F.col("total_break_hours"), F.lit(0.0)).alias("total_break_hours"))

@@ -105,3 +105,15 @@ def test_building_strips_first_outside_prefix(spark):
     df = spark.createDataFrame([("ZZ RV 1",), ("RV 2",), ("ZZ ZZ 3",), ("Q",)], "room string")
     assert [r.b for r in df.select(R.building(F.col("room")).alias("b")).collect()] == \
         ["RV", "RV", "ZZ", "Q"]
+
+
+def test_long_break_needs_min_count(spark):
+    rows = [line(1, "P B1 a", "08:00:00", "09:00:00"), line(2, "P B1 b", "11:00:00", "12:00:00"),
+            line(3, "P B1 c", "14:00:00", "15:00:00"), line(4, "Q B1 a", "08:00:00", "09:00:00"),
+            line(5, "Q B1 b", "11:00:00", "12:00:00")]
+    progs = spark.createDataFrame([("P", "B-Pe"), ("Q", "B-Qu")], "abbreviation string, name string")
+    breaks = TT.session_breaks(TT.cohort_sessions(spark.createDataFrame(rows, ACT), progs))
+    one = TT.long_break_rate(breaks).first()
+    two = TT.long_break_rate(breaks, min_count=2).first()
+    assert (one.n_total, one.n_violations) == (2, 2)
+    assert (two.n_total, two.n_violations) == (2, 1)
