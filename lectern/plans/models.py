@@ -235,14 +235,22 @@ def _ratio(a: Column, b: Column) -> Column:
 
 
 def confusion_matrix(scored: DataFrame, reference: str = "home",
-                     predicted: str = "predicted", positive: str = HOME) -> DataFrame:
-    """Counts with positive class ``positive`` and the statistics derived from them."""
+                     predicted: str = "predicted", positive: str = HOME,
+                     weight: str | None = None) -> DataFrame:
+    """Counts with positive class ``positive`` and the statistics derived from them.
+
+    With ``weight`` each row stands for that many rows (pre-aggregated input).
+    """
     ref_pos = F.col(reference) == positive
     pred_pos = F.col(predicted) == positive
-    counts = scored.agg(F.count_if(ref_pos & pred_pos).alias("tp"),
-                        F.count_if(ref_pos & ~pred_pos).alias("fn"),
-                        F.count_if(~ref_pos & pred_pos).alias("fp"),
-                        F.count_if(~ref_pos & ~pred_pos).alias("tn"))
+
+    def n(cond: Column) -> Column:
+        if weight is None:
+            return F.count_if(cond)
+        return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("bigint")
+
+    counts = scored.agg(n(ref_pos & pred_pos).alias("tp"), n(ref_pos & ~pred_pos).alias("fn"),
+                        n(~ref_pos & pred_pos).alias("fp"), n(~ref_pos & ~pred_pos).alias("tn"))
     tp, fn, fp, tn = (F.col(c) for c in ("tp", "fn", "fp", "tn"))
     n = tp + fn + fp + tn
     acc = _ratio(tp + tn, n)
@@ -292,4 +300,3 @@ def bootstrap_validation(spark: SparkSession, rows: DataFrame, key: str = "recor
     complete.unpersist()
     return spark.createDataFrame(
         results, "resample int, n_out_of_bag bigint, accuracy double, kappa double")
-

@@ -128,3 +128,14 @@ def test_tree_leaves_cover_training_rows(spark):
     leaves = M.tree_leaves(M.fit_tree(df), df).collect()
     assert sum(r.n for r in leaves) == 300
     assert all(r.n >= 7 for r in leaves)
+
+
+def test_weighted_confusion_equals_expanded_rows(spark):
+    rows = [("home", "home", 3), ("home", "not_home", 1), ("not_home", "home", 2),
+            ("not_home", "not_home", 4)]
+    weighted = M.confusion_matrix(spark.createDataFrame(rows, "home string, predicted string, "
+                                                              "w bigint"), weight="w").first()
+    expanded = [(h, p) for h, p, w in rows for _ in range(w)]
+    plain = M.confusion_matrix(spark.createDataFrame(expanded, "home string, predicted string")
+                               ).first()
+    assert tuple(weighted) == tuple(plain)
