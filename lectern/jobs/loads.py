@@ -29,7 +29,7 @@ def activity_typed_load(spark, data_dir):
 
     Raises when written valid plus quarantined lines do not add up to the input.
     """
-    raw = read_table(spark, data_dir, "activities")
+    raw = read_table(spark, data_dir, "activities", spread=True)
     checked = TT.validate_lines(raw)
     base = job_path(spark, "activity_typed_load", source_tag(data_dir))
     write_report(checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS),
