@@ -205,18 +205,22 @@ def cohort_sessions(activities: DataFrame, programmes: DataFrame,
     leaves out name, activity type and room, which the day KPIs never read, so
     the kept row carried through the shuffle is small.
     """
+    # Lines without a date or without a study year are dropped after keep-first,
+    # through a flag carried in the kept row: a filter on the parsed date or the
+    # study year would be pushed below the projection and repeat the parsing and
+    # the classification. Undated lines form their own groups (``_dated`` is part
+    # of the key, as an undated line has no start time either), so keeping them
+    # until then changes no other group.
     lines = (course_sessions(activities)
-             .where(F.col("date").isNotNull())
-             .withColumn("programme", X.first_word(F.col("name"))))
-    # Lines without a study year form their own groups, so they are dropped after
-    # keep-first through a flag in the kept row: a filter on the study year
-    # itself would be pushed below the projection and repeat the classification.
+             .withColumn("programme", X.first_word(F.col("name")))
+             .withColumn("_dated", F.col("date").isNotNull()))
     cohorts = (with_cohort(lines, drop=False).drop("description")
-               .withColumn("_classified", F.col("study_year").isNotNull()))
+               .withColumn("_keep", F.col("study_year").isNotNull() & F.col("_dated")))
     if lean:
         cohorts = cohorts.drop(*LEAN_DROPPED)
-    kept = keep_first(cohorts, ["start_ts", "study_year", "programme"], ["row_id", "course"])
-    kept = kept.where(F.col("_classified")).drop("_classified")
+    kept = keep_first(cohorts, ["start_ts", "study_year", "programme", "_dated"],
+                      ["row_id", "course"])
+    kept = kept.where(F.col("_keep")).drop("_keep", "_dated")
     named = kept.join(programme_names(programmes), "programme", "left")
     hours = F.coalesce(D.hours_between(F.col("start_ts"), F.col("end_ts")), F.lit(0.0))
     named = named.withColumn("hours", hours).withColumn("year", F.year("date"))
