@@ -117,3 +117,20 @@ def test_long_break_needs_min_count(spark):
     two = TT.long_break_rate(breaks, min_count=2).first()
     assert (one.n_total, one.n_violations) == (2, 2)
     assert (two.n_total, two.n_violations) == (2, 1)
+
+
+def test_typed_load_reasons(spark):
+    rows = [line(1, "P B1 a", "08:00:00", "09:00:00"),
+            line(2, "P B1 a", "08:00:00", "09:00:00", date="30-2-2013 00:00"),
+            line(3, "P B1 a", "24:00:00", "09:00:00"),
+            line(4, "P B1 a", "08:00:00", "7:00:00"),
+            line(5, "P B1 a", "10:00:00", "09:00:00"),
+            line(6, "P B1 a", "08:00:00", "09:00:00", size="n.t.b."),
+            line(7, "P B1 a", "08:00:00", "09:00:00", size="-5"),
+            line(8, "P B1 a", "08:00:00", "08:00:00", size=None),
+            line(9, "P B1 a", "08:00:00", "09:00:00", size=" 12 ")]
+    got = {r.row_id: (r.reason, r.size) for r in
+           TT.validate_lines(spark.createDataFrame(rows, ACT)).collect()}
+    assert got == {1: (None, 10), 2: ("bad_date", 10), 3: ("bad_start", 10),
+                   4: ("bad_end", 10), 5: ("end_before_start", 10), 6: ("bad_size", None),
+                   7: ("bad_size", -5), 8: (None, None), 9: (None, 12)}
