@@ -43,3 +43,34 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(spark, "warehouse", "money_text_parse", small_dir)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "customer_name" not in scan and "profit" in scan
+
+
+@pytest.mark.parametrize("module,name", [("timetable", "cohort_sessions"),
+                                         ("timetable", "teacher_sessions"),
+                                         ("timetable", "course_code_audit"),
+                                         ("serial", "clean_serial_timetable")])
+def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, small_dir, module, name):
+    plan = _plan(spark, module, name, small_dir)
+    assert "partial_" in plan, name
+
+
+def test_skewed_course_keeps_one_row_per_cohort_and_start(spark):
+    import datetime as dt
+
+    from lectern.plans import timetable as TT
+    schema = ("row_id bigint, extract string, name string, description string, hostkey string, "
+              "hostkey_1 string, activity_type string, date string, start string, `end` string, "
+              "size string, room string, loaded_at timestamp_ntz")
+    loaded = dt.datetime(2013, 1, 1)
+    # a third of the lines share one course, programme and start time
+    rows = [(i, "x", "P B1 a", "d", "201399517", None, "HC", "2-9-2013 00:00", "09:00:00",
+             "10:00:00", "10", "R 1", loaded) for i in range(1, 301)]
+    rows += [(i, "x", f"Q{i % 40} B2 a", "d", f"2014{i:05d}", None, "HC", "2-9-2013 00:00",
+              f"{8 + i % 9:02d}:00:00", f"{9 + i % 9:02d}:00:00", "5", "R 2", loaded)
+             for i in range(301, 901)]
+    progs = spark.createDataFrame([("P", "B-Pe")], "abbreviation string, name string")
+    sessions = TT.cohort_sessions(spark.createDataFrame(rows, schema).repartition(6), progs)
+    hot = sessions.where(sessions.programme == "P").collect()
+    assert [(r.row_id, r.course) for r in hot] == [(1, 201399517)]
+    keys = sessions.groupBy("start_ts", "study_year", "programme").count()
+    assert keys.where("count > 1").count() == 0
