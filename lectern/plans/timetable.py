@@ -20,28 +20,21 @@ from lectern.operators.relational import keep_first, strict_sum
 
 COHORT_DAY = ["date", "programme", "study_year"]
 
-# Cohort tokens in activity names (a space on both sides). Level is Master for
-# ' M. ' or ' M ' (case-sensitive); the study year is the first rule that
-# matches, ignoring case. Each bachelor rule is the set of tokens its pattern
-# accepts: B4 or MOD0?1[3-6]; B3 or MOD0?9, MOD10, MOD0?1[12]; B2 or MOD0?[5-8];
-# B1 or MOD0?[1-4].
+# Cohort tokens in activity names; a token counts only with a space on both
+# sides. Level is Master for ' M. ' or ' M ' (case-sensitive, any one character
+# after M). The study year is the first rule that matches, case ignored:
+# ' M3 ' drops the line; Master with ' M2 ' is m2; other Master is m1; then the
+# bachelor years below. Each bachelor year lists the tokens its pattern accepts:
+# b4 = B4 or MOD0?1[3-6], b3 = B3, MOD0?9, MOD10 or MOD0?1[12],
+# b2 = B2 or MOD0?[5-8], b1 = B1 or MOD0?[1-4].
 MASTER_TOKEN = " M.? "
 DROP_TOKEN = "M3"
 M2_TOKEN = "M2"
-
-
-def _mod_tokens(*numbers: int) -> list[str]:
-    out = []
-    for n in numbers:
-        out += [f"MOD{n}", f"MOD0{n}"]
-    return out
-
-
 BACHELOR_YEARS = [
-    ("b4", ["B4", *_mod_tokens(13, 14, 15, 16)]),
-    ("b3", ["B3", "MOD9", "MOD09", "MOD10", *_mod_tokens(11, 12)]),
-    ("b2", ["B2", *_mod_tokens(5, 6, 7, 8)]),
-    ("b1", ["B1", *_mod_tokens(1, 2, 3, 4)]),
+    ("b4", ["B4", "MOD13", "MOD14", "MOD15", "MOD16", "MOD013", "MOD014", "MOD015", "MOD016"]),
+    ("b3", ["B3", "MOD9", "MOD09", "MOD10", "MOD11", "MOD12", "MOD011", "MOD012"]),
+    ("b2", ["B2", "MOD5", "MOD6", "MOD7", "MOD8", "MOD05", "MOD06", "MOD07", "MOD08"]),
+    ("b1", ["B1", "MOD1", "MOD2", "MOD3", "MOD4", "MOD01", "MOD02", "MOD03", "MOD04"]),
 ]
 
 # Placeholder teacher name that stands for "no teacher assigned".
