@@ -18,6 +18,20 @@ def building(room):
     return F.substring(X.remove_first(room, OUTSIDE_PREFIX), 1, 2)
 
 
+def dated_distinct(lines: DataFrame, cols: list[str], where=None) -> DataFrame:
+    """Distinct ``cols`` over lines with a date (and ``where``).
+
+    The date test is applied after the distinct step through a flag, not
+    before it: a filter on the parsed date would be pushed below the parsing
+    projection and parse every date twice. Undated lines share one group per
+    remaining key and are dropped with it.
+    """
+    rows = lines if where is None else lines.where(where)
+    return (rows.withColumn("_dated", F.col("date").isNotNull())
+            .groupBy(*cols).agg(F.max("_dated").alias("_dated"))
+            .where(F.col("_dated")).drop("_dated"))
+
+
 def room_daily_hours(sessions: DataFrame,
                      dedupe_keys: tuple[str, ...] = ("room", "start_ts")) -> DataFrame:
     """Hours per room and day, one booking per ``dedupe_keys`` (room and start time).
@@ -46,8 +60,8 @@ def room_occupancy(daily: DataFrame, sessions: DataFrame, day_hours: float = 8.7
 def room_utilisation(lines: DataFrame, short_day: float = 8.0,
                      long_day: float = 14.0) -> DataFrame:
     """Room hours against 8- and 14-hour days on which any room was booked."""
-    booked = (lines.where(F.col("room").isNotNull() & F.col("date").isNotNull())
-              .select("room", "date", "end_ts", "hours").distinct())
+    booked = dated_distinct(lines, ["room", "date", "end_ts", "hours"],
+                            F.col("room").isNotNull())
     totals = booked.groupBy("room").agg(F.sum("hours").alias("hours"))
     days = booked.agg(F.count_distinct("date").alias("days"))
     return attach_scalar(totals, days).select(
@@ -61,11 +75,12 @@ def room_occupancy_by_year(lines: DataFrame, day_hours: float = 8.0) -> DataFram
     Capacity counts every teaching date of the year, with or without a room.
     The per-year date counts are one row per year, joined back by year.
     """
-    dated = lines.where(F.col("date").isNotNull()).withColumn("year", F.year("date"))
-    bookings = (dated.where(F.col("room").isNotNull())
-                .select("year", "room", "date", "start_ts", "end_ts", "hours").distinct())
+    dated = lines.withColumn("year", F.year("date"))
+    bookings = dated_distinct(dated, ["year", "room", "date", "start_ts", "end_ts", "hours"],
+                              F.col("room").isNotNull())
     per_room = bookings.groupBy("year", "room").agg(F.sum("hours").alias("hours"),
                                                     F.count(F.lit(1)).alias("n_bookings"))
+    # Undated lines fall in the null year, which no room row joins.
     capacity = dated.groupBy("year").agg((F.count_distinct("date") * day_hours)
                                          .cast("double").alias("capacity"))
     return per_room.join(capacity, "year", "inner").select(
@@ -80,9 +95,8 @@ def building_hours_by_year(by_room: DataFrame) -> DataFrame:
 
 def building_activity_mix(lines: DataFrame) -> DataFrame:
     """Bookings per year, building and type, with each type's share of the building."""
-    bookings = (lines.where(F.col("room").isNotNull() & F.col("activity_type").isNotNull()
-                            & F.col("date").isNotNull())
-                .select("room", "activity_type", "date", "start_ts", "end_ts").distinct())
+    bookings = dated_distinct(lines, ["room", "activity_type", "date", "start_ts", "end_ts"],
+                              F.col("room").isNotNull() & F.col("activity_type").isNotNull())
     counts = (bookings.select(F.year("date").alias("year"),
                               building(F.col("room")).alias("building"), "activity_type")
               .groupBy("year", "building", "activity_type").agg(F.count(F.lit(1)).alias("n")))
