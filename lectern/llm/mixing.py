@@ -3,7 +3,7 @@
 Every source gets a target number of words. Whole epochs of a source come first; the
 rest of its target is filled by Efraimidis-Spirakis sampling: each document draws an
 exponential key divided by its quality weight, and documents are taken in key order
-until their sizes reach the rest.
+while their summed sizes fit the rest.
 
 Only DataFrame functions are used. The order within a source is cut into key ranges, so
 a source with most of the rows is still spread over many tasks.
@@ -65,33 +65,45 @@ def take(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id") -> DataFra
     """Add ``source_size``, ``target`` and ``taken`` (words the mix takes, repeats counted).
 
     ``docs`` has ``source``, ``size`` and ``quality``; ``targets`` comes from
-    ``source_targets``. A source's taken words differ from its target by at most half of
-    one document. Keys depend only on the id, so reruns agree. Documents of size 0 are
-    never needed and take 0. Equal keys are taken in order of id and size.
+    ``source_targets``. Documents are taken in key order while they fit; one more, the best
+    fit, fills what is left. Keys depend only on the id, so reruns agree. Documents of size
+    0 take 0. Equal keys are taken in order of id and size; rows with the same id as the
+    best fit are taken with it.
     """
     uniform = (F.pmod(F.xxhash64(F.col(doc_id), F.lit("mix")), F.lit(2**52)) + 0.5) / 2.0**52
-    key = -F.log(uniform) / F.col("quality")
-    cell = F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES)
-    of = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    ready = (docs.drop("source_size", "target", "taken")
-             .join(of, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-             .withColumn("_key", key).withColumn("_cell", cell))
-    in_source = Window.partitionBy("_source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (docs.withColumn("_key", key).groupBy(F.col("source").alias("_source"), cell.alias("_cell"))
-             .agg(F.sum("size").alias("_size"))
-             .select("_source", F.col("_cell").alias("_of"),
-                     F.coalesce(F.sum("_size").over(in_source), F.lit(0)).alias("_before")))
+    keyed = (docs.drop("source_size", "target", "taken")
+             .withColumn("_key", -F.log(uniform) / F.col("quality"))
+             .withColumn("_cell", F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES)))
+    earlier = Window.partitionBy("source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (keyed.groupBy("source", "_cell").agg(F.sum("size").alias("_size"))
+             .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size"))
     in_cell = (Window.partitionBy("source", "_cell").orderBy("_key", doc_id, "size")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    rest = F.col("target") - epochs * F.col("source_size")
-    through = F.col("_before") + F.sum("size").over(in_cell)
-    whole = (ready.join(cells, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_cell") == F.col("_of")))
-             .withColumn("_through", through))
-    chosen = (F.col("_through") - F.col("size") / 2 <= rest).cast("bigint")
-    taken = F.when(F.col("size") > 0, F.col("size") * (epochs + chosen)).otherwise(0)
-    return (whole.withColumn("taken", F.least(taken, F.col("size") * MOST_EPOCHS).cast("bigint"))
-            .drop("_key", "_cell", "_source", "_of", "_before", "_through"))
+    ordered = _by_source(_by_source(keyed, targets.select("source", "source_size", "target")), cells, "_cell")
+    ordered = keep(ordered.withColumns({
+        "_epochs": epochs, "_rest": F.col("target") - epochs * F.col("source_size"),
+        "_through": F.col("_before") + F.sum("size").over(in_cell)}), "order")
+
+    fits = F.col("_through") <= F.col("_rest")
+    gaps = ordered.groupBy("source").agg(
+        (F.max("_rest") - F.max(F.when(fits, F.col("_through")).otherwise(0))).alias("_gap"))
+    left = F.abs(F.col("_gap") - F.col("size"))
+    last = (_by_source(ordered, gaps).filter(~fits & (left < F.col("_gap")))
+            .groupBy("source").agg(F.min(F.struct(left.alias("left"), "_key", F.col(doc_id).alias("id"))).alias("_last")))
+    chosen = fits | F.coalesce(F.col("_last.id") == F.col(doc_id), F.lit(False))
+    return (_by_source(ordered, last, how="left")
+            .withColumn("taken", (F.col("size") * (F.col("_epochs") + chosen.cast("int"))).cast("bigint"))
+            .drop("_key", "_cell", "_before", "_epochs", "_rest", "_through", "_last"))
+
+
+def _by_source(rows: DataFrame, others: DataFrame, *more: str, how: str = "inner") -> DataFrame:
+    """Join on ``source``, where null equals null, and on the columns ``more``."""
+    renamed = others.withColumnsRenamed({c: f"_of_{c}" for c in ("source", *more)})
+    same = F.col("source").eqNullSafe(F.col("_of_source"))
+    for c in more:
+        same &= F.col(c) == F.col(f"_of_{c}")
+    return rows.join(renamed, same, how).drop("_of_source", *[f"_of_{c}" for c in more])
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
