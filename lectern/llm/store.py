@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lectern.session import output_root
 
@@ -23,3 +24,14 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow, stored table for broadcasting if it has at most ``rows`` rows.
+
+    A larger one is returned as it is, and Spark shuffles both sides of its joins.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
