@@ -1,11 +1,12 @@
 """Exact similarity join of documents on their sets of word shingles.
 
-All shingle hashes have one global order. It is cut into fragments, the same for all
-documents of about one size, and each fragment of a set gets a signature. Sets that are
-similar enough differ in fewer places than there are fragments, so they agree in one
-whole fragment at least: no link is lost, and a passage that many documents share seldom
-fills a fragment. The candidates' overlaps are counted fragment by fragment and summed
-per pair.
+All shingles have one global order: rare ones by hash, then the frequent ones. The rare
+part is cut into fragments, the same for all documents of about one size, and each
+fragment of a set gets a signature. Sets that are similar enough differ in fewer places
+than there are fragments, so they agree in one whole fragment at least: no link is lost,
+and a passage that many documents share makes no candidates. A set with too few rare
+shingles to rely on also gets signatures of all its shingles. The candidates' overlaps
+are counted fragment by fragment and summed per pair.
 
 Equal sets are one node. Of the documents that share a signature, all are first compared
 with the smallest; only those that this leaves in different components are compared with
@@ -30,6 +31,7 @@ SHINGLE_WORDS = 4
 SIMILARITY = (85, 100)  # intersection over union, as a fraction of whole numbers
 COUNT_FRAGMENTS = 8  # fragments in which overlaps are counted
 _GROWTH = 1.6  # ratio of the set sizes at which the number of fragments changes
+_COUNTER_BITS = 20  # shingles are counted in this many hashed counters (as a power of two)
 
 
 def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -65,36 +67,70 @@ def _fragments(size: int) -> tuple[int, int]:
     while bound < size:
         bound = int(bound * _GROWTH) + 1
     differences = _most_differences(bound)
-    spare = -(-differences // 12)
+    spare = -(-differences // 5)
     return differences + 1 + spare, spare
 
 
-def signatures(elements: np.ndarray) -> np.ndarray:
-    """Signatures of the fragments of one set, for each number of fragments that it needs."""
+def _of_fragments(elements: np.ndarray, size: int, salt: int) -> tuple[np.ndarray, bool]:
+    """Signatures of the fragments of ``elements``, for pairs whose larger set has ``size``
+    elements, and whether few enough fragments are empty to rely on the others."""
+    count, spare = _fragments(size)
+    if count == 1:  # only equal sets are linked
+        return np.zeros(0, np.uint64), True
+    names = mix(np.arange(count, dtype=np.uint64) + np.uint64((2 * count + salt) << 32))
+    fragment = ((elements >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(fragment, prepend=np.uint64(2**63)))
+    found = mix(np.add.reduceat(mix(elements), starts) ^ names[fragment[starts]]) if len(starts) else names[:0]
+    if count - len(starts) <= spare:
+        return found, True
+    return (np.concatenate([found, np.delete(names, fragment[starts])]) if salt else found), False
+
+
+def signatures(elements: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """All signatures of one set. ``frequent`` marks the counters of frequent shingles."""
     part, whole = SIMILARITY
+    rare = elements[~frequent[elements >> np.uint64(64 - _COUNTER_BITS)]]
     found = []
-    for count, spare in {_fragments(len(elements)), _fragments(len(elements) * whole // part)}:
-        if count == 1:  # only equal sets are linked
-            continue
-        fragment = ((elements >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(fragment, prepend=np.uint64(2**63)))
-        salt = np.uint64(count << 32)
-        found.append(mix(np.add.reduceat(mix(elements), starts) ^ mix(fragment[starts] + salt)))
-        if count - len(starts) > spare:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), fragment[starts])
-            found.append(mix(empty + salt))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
-
-
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for size in {_fragments(n): n for n in (len(elements), len(elements) * whole // part)}.values():
+        of_rare, enough = _of_fragments(rare, size, 0)
+        found.append(of_rare)
+        if not enough:
+            found.append(_of_fragments(elements, size, 1)[0])
+    return np.concatenate(found)
+
+
+def _count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
     for batch in batches:
         for start in range(0, len(batch), 500):
-            part = batch.iloc[start:start + 500]
-            sets = list(shingle_sets(list(part["text"])))
-            yield pd.DataFrame({
-                "doc_id": part["doc_id"].to_numpy(), "n_shingles": [len(s) for s in sets],
-                "set_id": np.array([np.sum(mix(s), dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                "signatures": [signatures(s).view(np.int64) if len(s) else [] for s in sets]})
+            sets = [*shingle_sets(list(batch["text"].iloc[start:start + 500])), np.zeros(0, np.uint64)]
+            counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - _COUNTER_BITS), minlength=len(counts))
+    yield pd.DataFrame({"counter": np.flatnonzero(counts > 4 * counts.mean() + 16)})
+
+
+def frequent_counters(texts: DataFrame) -> np.ndarray:
+    """Marks the counters that stand out in any partition of ``texts``.
+
+    They only decide the order of shingles, so any choice gives the same links.
+    """
+    found = texts.select("text").mapInPandas(_count_frequent, "counter bigint").distinct().toPandas()
+    marks = np.zeros(1 << _COUNTER_BITS, bool)
+    marks[found["counter"].to_numpy(np.int64)] = True
+    return marks
+
+
+def _describe(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``signatures``."""
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                sets = list(shingle_sets(list(part["text"])))
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].to_numpy(), "n_shingles": [len(s) for s in sets],
+                    "set_id": np.array([np.sum(mix(s), dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
+                    "signatures": [signatures(s, frequent).view(np.int64) for s in sets]})
+    return texts.mapInPandas(rows, "doc_id bigint, n_shingles bigint, set_id bigint, signatures array<bigint>")
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,8 +173,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     text, or one without words, has no shingles and is linked with nothing.
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    described = keep(texts.mapInPandas(
-        _describe, "doc_id bigint, n_shingles bigint, set_id bigint, signatures array<bigint>"), "shingles")
+    described = keep(_describe(texts, frequent_counters(texts)), "shingles")
     filled = described.filter("n_shingles > 0")
     equal = keep(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node")), "sets")
 
