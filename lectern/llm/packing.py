@@ -8,6 +8,7 @@ cumulative lengths of its segments and the position of every token in its segmen
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 
@@ -16,7 +17,6 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tiktoken.load import load_tiktoken_bpe
 
 ROW_TOKENS = 4096
 PADDING = 0
@@ -134,7 +134,8 @@ def default_ranks() -> str:
 def tokenize(docs: DataFrame, ranks_path: str, end_of_text: bool = True) -> DataFrame:
     """``doc_id`` and ``ids`` of every text with byte-pair ranks; each ends with the free id
     after the last rank, also a null or empty one."""
-    ranks = load_tiktoken_bpe(ranks_path)
+    with open(ranks_path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoders: list[tiktoken.Encoding] = []
 
     @F.pandas_udf("array<int>")

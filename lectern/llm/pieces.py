@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 4_000_000
-KNOWN_WORDS = 400_000  # encoded words that a worker remembers between blocks
 _SPACE = "▁"  # how pieces write a space
 _WORDS = re.compile(r" +[^ ]*")
 _WORD_START = re.compile(r"(?<=[^ ]) ")
@@ -46,11 +45,6 @@ def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return found
 
 
-@lru_cache(maxsize=2)
-def _known_words(model: bytes) -> dict[str, list[int]]:
-    return {}
-
-
 def _parts(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
     """Blocks of texts, each with the space that the model puts first; long ones are cut
     where a word starts."""
@@ -72,7 +66,6 @@ def _parts(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
 def encode_texts(texts: list[str | None], model: bytes) -> list[np.ndarray]:
     """Token ids of every text; none for a null or empty one."""
     pieces = processor(model)
-    known = _known_words(model)
     alone = [pieces.piece_to_id(_SPACE)]
     found: list[list[np.ndarray]] = [[] for _ in texts]
     for owners, parts in _parts(texts):
@@ -80,12 +73,8 @@ def encode_texts(texts: list[str | None], model: bytes) -> list[np.ndarray]:
         numbers, distinct = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
         if not len(distinct):
             continue
-        new = [w for w in distinct if w not in known]
         # The library adds the first space of a word itself, but not to an empty string.
-        known.update(zip(new, (ids or alone for ids in pieces.encode([w[1:] for w in new], num_threads=1))))
-        coded = [known[w] for w in distinct]
-        if len(known) > KNOWN_WORDS:
-            known.clear()
+        coded = [ids or alone for ids in pieces.encode([w[1:] for w in distinct], num_threads=1)]
         counts = np.fromiter(map(len, coded), np.int64, len(coded))
         firsts, each = np.cumsum(counts) - counts, counts[numbers]
         within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
