@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 _SPACE = "▁"  # how pieces write a space
 _WORDS = re.compile(r" +[^ ]*")
 _WORD_START = re.compile(r"(?<=[^ ]) ")
@@ -107,7 +107,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series(encode_texts(list(batch), model), dtype=object)
+            for start in range(0, len(batch), 500):
+                yield pd.Series(encode_texts(list(batch.iloc[start:start + 500]), model), dtype=object)
 
     return docs.withColumn("ids", ids(F.col(text)))
 
