@@ -15,9 +15,10 @@ def scrub_placeholder(c: Column, filler: str | None = None) -> Column:
     return F.when(c.startswith("#"), F.lit(filler)).otherwise(c)
 
 
-# Leading zeros of a digit run, and a whole digit run of at most 18 digits (fits a bigint).
+# Leading zeros of a digit run; a whole run of at most 18 digits (fits a bigint); a longer one.
 LEADING_ZEROS = r"(?<![0-9])0+(?=[0-9])"
 CODE_RUN = r"(?<![0-9])[0-9]{1,18}(?![0-9])"
+LONG_RUN = r"[0-9]{19}"
 
 
 def digit_runs(c: Column, pattern: str = "[0-9]+") -> Column:
@@ -33,13 +34,18 @@ def course_codes(*cols: Column) -> Column:
     """Distinct course codes found in the given key columns, as canonical digit text.
 
     Cells starting with '#' are placeholders and yield nothing. Leading zeros
-    are dropped, so equal numbers give equal text; runs longer than 18 digits
-    are left out. Built from regular expressions only (no lambda functions),
-    so the projection stays inside whole-stage code generation.
+    are dropped, so equal numbers give equal text. Runs longer than 18 digits
+    are no course number; together they give one null code. Built from regular
+    expressions only (no lambda functions), so the projection stays inside
+    whole-stage code generation.
     """
-    runs = [digit_runs(F.regexp_replace(scrub_placeholder(c), LEADING_ZEROS, ""), CODE_RUN)
-            for c in cols]
-    return F.array_distinct(F.concat(*runs))
+    none = F.array().cast("array<string>")
+    found = []
+    for c in cols:
+        text = F.regexp_replace(scrub_placeholder(c), LEADING_ZEROS, "")
+        unreadable = F.when(text.rlike(LONG_RUN), F.array(F.lit(None).cast("string"))).otherwise(none)
+        found += [digit_runs(text, CODE_RUN), unreadable]
+    return F.array_distinct(F.concat(*found))
 
 
 def first_word(c: Column) -> Column:

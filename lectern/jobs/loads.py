@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lectern.plans import timetable as TT
-from lectern.session import job_path
+from lectern.session import job_path, source_tag
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
-from lectern.streaming.incremental import load_in_batches
+from lectern.streaming.incremental import load_new_rows
 
 TYPED_COLUMNS = ["row_id", "extract", "name", "description", "hostkey", "hostkey_1",
                  "activity_type", "date", "start_ts", "end_ts", "size", "room", "loaded_at"]
@@ -19,25 +17,20 @@ INCREMENTAL_COLUMNS = ["row_id", "extract", "name", "hostkey", "hostkey_1", "dat
                        "end", "loaded_at"]
 
 
-def source_tag(data_dir: str) -> str:
-    """Short stable name for a source folder, so loads of different sources never mix."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def activity_typed_load(spark, data_dir):
     """Validate and type raw lines; write good lines per extract, quarantine the rest.
 
     Raises when written valid plus quarantined lines do not add up to the input.
     """
-    raw = read_table(spark, data_dir, "activities", spread=True)
+    raw = read_table(spark, data_dir, "activities")
     checked = TT.validate_lines(raw)
     base = job_path(spark, "activity_typed_load", source_tag(data_dir))
-    write_report(checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS),
-                 base + "/typed", ["extract"])
+    good = checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    write_report(good, base + "/typed", ["extract"])
     write_report(checked.where(F.col("reason").isNotNull()).select(
         "row_id", "extract", "reason", "date_text", "start_text", "end_text", "size_text"),
         base + "/quarantine")
-    typed = spark.read.parquet(base + "/typed")
+    typed = spark.read.schema(good.schema).parquet(base + "/typed")  # an extract named 2013 stays text
     quarantined = spark.read.parquet(base + "/quarantine")
     counts = typed.select(F.lit(1).alias("one")).unionAll(
         quarantined.select(F.lit(1).alias("one"))).count()
@@ -46,10 +39,8 @@ def activity_typed_load(spark, data_dir):
     return typed.select(*TYPED_COLUMNS)
 
 
-def activity_incremental_load(spark, data_dir, max_batches=None):
-    """Load activity lines quarter by quarter in load order, exactly once and resumable."""
+def activity_incremental_load(spark, data_dir):
+    """Load the activity lines that have arrived since the last run, each exactly once."""
     base = job_path(spark, "activity_incremental_load", source_tag(data_dir))
     source = read_table(spark, data_dir, "activities").select(*INCREMENTAL_COLUMNS)
-    target = load_in_batches(spark, source, base + "/target", base + "/progress",
-                             max_batches=max_batches)
-    return target.select(*INCREMENTAL_COLUMNS)
+    return load_new_rows(spark, source, base + "/target").select(*INCREMENTAL_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators import kpi
 from lectern.plans import models as M
-from lectern.session import job_path
+from lectern.session import job_path, source_tag
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def cholesterol_regression_report(spark, data_dir):
     """Fit the model, write residuals and their histogram, return the summary."""
     model, rows = M.fit_ols(_chol(spark, data_dir), "chol", M.CHOLESTEROL_DESIGN)
     res = M.residuals(model, rows, "chol", "record_id")
-    out = job_path(spark, "cholesterol_regression")
+    out = job_path(spark, "cholesterol_regression", source_tag(data_dir))
     write_report(res, out + "/residuals")
     written = spark.read.parquet(out + "/residuals")
     write_report(kpi.equal_width_histogram(written, "residual", 30), out + "/residual_histogram")
@@ -89,7 +89,7 @@ def confusion_matrix(spark, data_dir):
 
 def birth_place_logistic(spark, data_dir):
     """Recode, split, fit, score and evaluate; every step's output is written."""
-    out = job_path(spark, "birth_place_logistic")
+    out = job_path(spark, "birth_place_logistic", source_tag(data_dir))
     split = split_births(spark, data_dir)
     write_report(split.select("record_id", "home", "is_train"), out + "/split")
     split = spark.read.parquet(out + "/split").join(
@@ -115,8 +115,9 @@ def decision_tree(spark, data_dir):
 
 def birth_place_tree(spark, data_dir):
     """Split, fit the tree on training rows, write its leaves and test predictions."""
-    out = job_path(spark, "birth_place_tree")
-    split = split_births(spark, data_dir)
+    out = job_path(spark, "birth_place_tree", source_tag(data_dir))
+    write_report(split_births(spark, data_dir), out + "/split")
+    split = spark.read.parquet(out + "/split")
     train = split.where(F.col("is_train"))
     model = M.fit_tree(train)
     model.write().overwrite().save(out + "/model")

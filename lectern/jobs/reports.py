@@ -16,7 +16,7 @@ from lectern.plans import rooms as R
 from lectern.plans import serial as S
 from lectern.plans import teachers as TE
 from lectern.plans import timetable as TT
-from lectern.session import job_path, release, reuse
+from lectern.session import job_path, release, reuse, source_tag
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, partition_by=()) ->
 
 def cohort_sessions_build(spark, data_dir):
     """Cohort sessions of all extracts, written partitioned by year."""
-    path = job_path(spark, "cohort_sessions")
+    path = job_path(spark, "cohort_sessions", source_tag(data_dir))
     written = _publish(spark, cohort_frame(spark, data_dir), path, ["year"])
     return written.select("row_id", "course", "date", "start_ts", "end_ts", "hours", "year",
                           "programme", "programme_name", "study_year")
@@ -42,7 +42,7 @@ def student_day_kpi_report(spark, data_dir):
     contact = TT.contact_hours_rates(TT.daily_contact_hours(sessions))
     spans = TT.span_rates(TT.daily_span(sessions))
     report = breaks.unionByName(contact).unionByName(spans)
-    written = _publish(spark, report, job_path(spark, "student_day_kpi_report"))
+    written = _publish(spark, report, job_path(spark, "student_day_kpi_report", source_tag(data_dir)))
     release(sessions)
     return written
 
@@ -61,7 +61,7 @@ def programme_ranking_report(spark, data_dir):
         rows = frame.select(F.lit(name).alias("ranking"), "programme",
                             F.col(measure).alias("value"), "rank")
         report = rows if report is None else report.unionByName(rows)
-    written = _publish(spark, report, job_path(spark, "programme_ranking_report"))
+    written = _publish(spark, report, job_path(spark, "programme_ranking_report", source_tag(data_dir)))
     release(sessions)
     return written
 
@@ -70,7 +70,7 @@ def teacher_workload_report(spark, data_dir):
     """Teacher-day rates, written with the teacher hours ranking."""
     rows = reuse(TE.teacher_sessions(day_frame(spark, data_dir),
                                      read_table(spark, data_dir, "course_teachers")))
-    base = job_path(spark, "teacher_workload_report")
+    base = job_path(spark, "teacher_workload_report", source_tag(data_dir))
     write_report(TE.teacher_hours_ranking(rows), base + "/ranking")
     written = _publish(spark, TE.teacher_workload_rates(rows), base + "/rates")
     release(rows)
@@ -81,7 +81,7 @@ def serial_timetable_build(spark, data_dir):
     """Decoded serial sessions with study-mode flags, partitioned by school year."""
     sessions = S.with_study_mode(S.clean_serial_timetable(
         read_table(spark, data_dir, "serial_activities")))
-    written = _publish(spark, sessions, job_path(spark, "serial_sessions"), ["schoolyear"])
+    written = _publish(spark, sessions, job_path(spark, "serial_sessions", source_tag(data_dir)), ["schoolyear"])
     return written.select("sheet_row", "date", "start_ts", "end_ts", "hours", "class",
                           "programme", "teacher", "part_time", "full_time")
 
@@ -98,7 +98,7 @@ def serial_timetable_kpi_report(spark, data_dir):
                  F.concat_ws("_", F.lit("spread"), F.col("by"), F.col("population"))
                  .alias("metric"), *kpi.RATE_COLUMNS)]
     report = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    written = _publish(spark, report, job_path(spark, "serial_timetable_kpi_report"))
+    written = _publish(spark, report, job_path(spark, "serial_timetable_kpi_report", source_tag(data_dir)))
     release(sessions)
     return written
 
@@ -106,7 +106,7 @@ def serial_timetable_kpi_report(spark, data_dir):
 def room_occupancy_report(spark, data_dir):
     """Yearly room, building and activity-mix occupancy, each written per year."""
     lines = reuse(session_lines(spark, data_dir))
-    base = job_path(spark, "room_occupancy_report")
+    base = job_path(spark, "room_occupancy_report", source_tag(data_dir))
     by_room = _publish(spark, R.room_occupancy_by_year(lines), base + "/rooms", ["year"])
     write_report(R.building_hours_by_year(by_room), base + "/buildings", ["year"])
     write_report(R.building_activity_mix(lines), base + "/activity_mix", ["year"])
@@ -118,7 +118,7 @@ def course_teacher_overview(spark, data_dir):
     """Activity and teacher tables with ids per course, joined on course; all written."""
     tables = TE.course_teacher_overview(read_table(spark, data_dir, "activities"),
                                         read_table(spark, data_dir, "course_teachers"))
-    base = job_path(spark, "course_teacher_overview")
+    base = job_path(spark, "course_teacher_overview", source_tag(data_dir))
     for name in ("activity", "teacher"):
         write_report(tables[name], f"{base}/{name}")
     return _publish(spark, tables["overview"], f"{base}/overview")

@@ -12,7 +12,7 @@ from lectern.sources.tables import read_table
 
 
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "serial_activities", spread=True)
+    return read_table(spark, data_dir, "serial_activities")
 
 
 def serial_sessions(spark, data_dir):
@@ -72,3 +72,7 @@ def serial_programme_span_ranking(spark, data_dir):
 
 def serial_teacher_span_ranking(spark, data_dir):
     return S.teacher_span_ranking(serial_sessions(spark, data_dir))
+
+
+def full_time_share(spark, data_dir):
+    return S.full_time_share(serial_sessions(spark, data_dir))

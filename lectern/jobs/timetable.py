@@ -19,9 +19,8 @@ from lectern.plans import timetable as TT
 from lectern.sources.tables import read_table
 
 
-def _activities(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """Raw activity lines; jobs that parse most columns spread a small scan over all cores."""
-    return read_table(spark, data_dir, "activities", spread=spread)
+def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "activities")
 
 
 def cohort_frame(spark: SparkSession, data_dir: str, lean: bool = False) -> DataFrame:
@@ -44,7 +43,7 @@ def scrub_placeholders(spark, data_dir):
 
 
 def date_text_parse(spark, data_dir):
-    return TT.parse_dates(_activities(spark, data_dir, spread=False))
+    return TT.parse_dates(_activities(spark, data_dir))
 
 
 def clean_activities(spark, data_dir):
@@ -52,11 +51,11 @@ def clean_activities(spark, data_dir):
 
 
 def course_code_audit(spark, data_dir):
-    return TT.course_code_audit(_activities(spark, data_dir, spread=False))
+    return TT.course_code_audit(_activities(spark, data_dir))
 
 
 def classify_cohort(spark, data_dir):
-    return TT.classify_cohort(_activities(spark, data_dir, spread=False))
+    return TT.classify_cohort(_activities(spark, data_dir))
 
 
 def cohort_sessions(spark, data_dir):
@@ -99,6 +98,10 @@ def span_rates(spark, data_dir):
     return TT.span_rates(TT.daily_span(day_frame(spark, data_dir)))
 
 
+def late_friday_literal(spark, data_dir):
+    return TT.late_friday_literal(TT.daily_span(day_frame(spark, data_dir)))
+
+
 def programme_hours_ranking(spark, data_dir):
     return TT.programme_hours_ranking(day_frame(spark, data_dir))
 
@@ -116,7 +119,7 @@ def approx_session_length_quantiles(spark, data_dir):
 
 
 def approx_course_counts(spark, data_dir):
-    return TT.approx_course_counts(_activities(spark, data_dir, spread=False))
+    return TT.approx_course_counts(_activities(spark, data_dir))
 
 
 # ---------------------------------------------------------------- teachers
@@ -196,12 +199,12 @@ def building_activity_mix(spark, data_dir):
 # ---------------------------------------------------------------- profiles
 
 def table_profile(spark, data_dir):
-    return _table_profile(_activities(spark, data_dir, spread=False)).select(
+    return _table_profile(_activities(spark, data_dir)).select(
         "column", "type", "n_rows", "n_nulls", "n_distinct")
 
 
 def distinct_counts(spark, data_dir):
-    return _distinct_counts(_activities(spark, data_dir, spread=False), "extract",
+    return _distinct_counts(_activities(spark, data_dir), "extract",
                             ["hostkey", "room", "date"], ["n_hostkeys", "n_rooms", "n_dates"])
 
 
@@ -211,6 +214,6 @@ def value_histogram(spark, data_dir, bins: int = 30):
 
 
 def dense_row_number(spark, data_dir):
-    lines = _activities(spark, data_dir, spread=False).select("row_id", "loaded_at")
+    lines = _activities(spark, data_dir).select("row_id", "loaded_at")
     return dense_number(lines, ["loaded_at", "row_id"], "seq").select("row_id", "seq")
 

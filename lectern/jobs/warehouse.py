@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.plans import warehouse as W
-from lectern.session import job_path, release, reuse
+from lectern.session import job_path, release, reuse, source_tag
 from lectern.sources.sinks import WarehouseTarget, list_tables, publish_tables, read_back
 from lectern.sources.tables import read_table
 
@@ -23,7 +23,9 @@ def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_returns")
 
 
-def default_target(spark: SparkSession, schema: str) -> WarehouseTarget:
+def default_target(spark: SparkSession, star: str, data_dir: str) -> WarehouseTarget:
+    """A schema of its own for every star and source folder."""
+    schema = f"{star}_{source_tag(data_dir)}"
     return WarehouseTarget(schema=schema, location=job_path(spark, "warehouse", schema))
 
 
@@ -80,7 +82,7 @@ def sales_by_product(spark, data_dir):
 def load_superstore(spark: SparkSession, data_dir: str,
                     target: WarehouseTarget | None = None) -> DataFrame:
     """Publish the order-line star; returns the published sales fact."""
-    target = target or default_target(spark, "superstore")
+    target = target or default_target(spark, "superstore", data_dir)
     star = W.superstore_star(_lines(spark, data_dir), _returns(spark, data_dir), reuse)
     publish_tables(spark, star, target)
     release(*star.values())
@@ -94,7 +96,7 @@ def superstore_star_load(spark, data_dir):
 def load_sales(spark: SparkSession, data_dir: str,
                target: WarehouseTarget | None = None) -> DataFrame:
     """Publish the flat sales star; returns the published sales fact."""
-    target = target or default_target(spark, "sales")
+    target = target or default_target(spark, "sales", data_dir)
     star = W.sales_star(read_table(spark, data_dir, "sales_extract"), materialize=reuse)
     publish_tables(spark, star, target)
     release(*star.values())
@@ -110,7 +112,7 @@ def warehouse_read_back(spark, data_dir):
 
     One row per published table: its schema, name, row count and columns.
     """
-    targets = [default_target(spark, "superstore"), default_target(spark, "sales")]
+    targets = [default_target(spark, "superstore", data_dir), default_target(spark, "sales", data_dir)]
     load_superstore(spark, data_dir, targets[0])
     load_sales(spark, data_dir, targets[1])
     parts = []

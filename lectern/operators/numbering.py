@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.session import stored
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -21,13 +23,15 @@ def dense_number(df: DataFrame, order: Sequence[str | Column], out: str = "seq")
     ``order`` must be a total order (end it with a unique column), so the
     numbering does not depend on partitioning. The frame is range-partitioned
     and sorted once; each partition numbers its rows locally and adds the
-    number of rows in all earlier partitions. Only the per-partition counts
-    (one row per partition) are broadcast.
+    number of rows in all earlier partitions. The tagged rows are stored before
+    they are read for the counts and again for the result: a second sort could
+    split them at other places. Only the per-partition counts (one row per
+    partition) are broadcast.
     """
     keys = [sort_key(c) for c in order]
-    tagged = (df.orderBy(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mid"), _INDEX_BITS)))
+    tagged = stored(df.orderBy(*keys)
+                    .withColumn("_mid", F.monotonically_increasing_id())
+                    .withColumn("_part", F.shiftright(F.col("_mid"), _INDEX_BITS)), "numbered")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, per ``keys``, the whole row that is smallest in ``order``.
+    """Keep, per ``keys``, the whole row that is smallest in ``order``, nulls last.
 
     Null keys form their own group. Written as an aggregation of
     ``min(struct(order..., rest...))`` so a hot key is pre-reduced on the map
@@ -18,7 +18,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    first = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_first")
+    nulls_last = [x for c in order for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    first = F.min(F.struct(*nulls_last, *rest)).alias("_first")
     picked = df.groupBy(*keys).agg(first)
     return picked.select(*[F.col(k) for k in keys],
                          *[F.col("_first").getField(c).alias(c) for c in order + rest]

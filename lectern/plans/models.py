@@ -169,14 +169,33 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", (F.col("home") == NOT_HOME).cast("double"))
 
 
+def count_combinations(rows: DataFrame, counts: dict[str, Column], design: Design = BIRTH_DESIGN) -> DataFrame:
+    """One row per label and combination of categories, with the aggregates ``counts``.
+
+    The number of combinations is fixed by the design, so the result is kept in
+    one partition and every iteration of a fit reads only that.
+    """
+    keys = ["home", *[c for c, _ in design.categorical]]
+    return design.complete(rows).groupBy(*keys).agg(*[v.alias(k) for k, v in counts.items()]).coalesce(1).persist()
+
+
 def fit_logistic(rows: DataFrame, design: Design = BIRTH_DESIGN, weight: str | None = None):
-    """Unpenalised binomial GLM of P(not_home) by iteratively reweighted least squares."""
-    data = design.features(with_label(design.complete(rows)))
-    glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features",
-                                      labelCol="label", regParam=0.0, maxIter=50)
-    if weight:
-        glm = glm.setWeightCol(weight)
-    return glm.fit(data)
+    """Unpenalised binomial GLM of P(not_home) by iteratively reweighted least squares.
+
+    All predictors are categories, so the fit runs on row counts per combination,
+    gathered in one pass; the estimates are those of a fit on single rows.
+    """
+    count = F.count(F.lit(1)).cast("double") if weight is None else F.sum(weight)
+    counted = count_combinations(rows, {"_n": count}, design)
+    model = _fit_weighted(counted, "_n", design)
+    counted.unpersist()
+    return model
+
+
+def _fit_weighted(counted: DataFrame, weight: str, design: Design):
+    glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label",
+                                      regParam=0.0, maxIter=50, weightCol=weight)
+    return glm.fit(design.features(with_label(counted)))
 
 
 def logistic_table(spark: SparkSession, model, design: Design = BIRTH_DESIGN) -> DataFrame:
@@ -284,19 +303,21 @@ def bootstrap_validation(spark: SparkSession, rows: DataFrame, key: str = "recor
 
     A resample gives every row a Poisson(1) weight from a hash of (seed,
     resample, key) - the distributed form of drawing n rows with replacement.
-    Each resample fits on rows of positive weight and scores rows of weight 0;
-    only its four confusion counts come back to the driver.
+    One pass over the rows counts, for all resamples, the weight and the
+    out-of-bag rows of every combination of categories; the fits and scores
+    read only these counts.
     """
-    complete = design.complete(rows).persist()
+    counts = {}
+    for r in range(1, resamples + 1):
+        drawn = poisson_weight(hash_uniform(F.lit(seed), F.lit(r), F.col(key)))
+        counts |= {f"_in{r}": F.sum(drawn), f"_out{r}": F.count_if(drawn == 0)}
+    counted = count_combinations(rows, counts, design)
     results = []
     for r in range(1, resamples + 1):
-        weighted = complete.withColumn(
-            "_w", poisson_weight(hash_uniform(F.lit(seed), F.lit(r), F.col(key))))
-        model = fit_logistic(weighted.where(F.col("_w") > 0), design, weight="_w")
-        scored = predict_logistic(model, weighted.where(F.col("_w") == 0), design)
-        stats = confusion_matrix(scored).first()
-        results.append((r, stats.tp + stats.fn + stats.fp + stats.tn, stats.accuracy,
-                        stats.kappa))
-    complete.unpersist()
+        model = _fit_weighted(counted.where(F.col(f"_in{r}") > 0), f"_in{r}", design)
+        scored = predict_logistic(model, counted.where(F.col(f"_out{r}") > 0), design)
+        stats = confusion_matrix(scored, weight=f"_out{r}").first()
+        results.append((r, stats.tp + stats.fn + stats.fp + stats.tn, stats.accuracy, stats.kappa))
+    counted.unpersist()
     return spark.createDataFrame(
         results, "resample int, n_out_of_bag bigint, accuracy double, kappa double")

@@ -130,3 +130,10 @@ def teacher_span_ranking(sessions: DataFrame, n: int | None = 10) -> DataFrame:
     totals = teacher_span_days(sessions).groupBy("teacher").agg(
         F.sum("span_hours").alias("hours"))
     return kpi.ranking(totals, "hours", n).select("teacher", "hours", "rank")
+
+
+def full_time_share(sessions: DataFrame) -> DataFrame:
+    """Share of full-time sessions per programme and school year; years without any stay at 0."""
+    shares = with_study_mode(sessions).groupBy("programme", "schoolyear").agg(
+        F.count(F.lit(1)).alias("n_total"), F.count_if("full_time").alias("n_full_time"))
+    return shares.withColumn("pct", 100.0 * F.col("n_full_time") / F.col("n_total"))

@@ -121,12 +121,9 @@ def course_code_audit(activities: DataFrame, min_code: int = 10_000_000) -> Data
     Codes are compared as numbers. Runs too long for a 64-bit number are
     reported together in one row with a null code.
     """
-    canon = [X.digit_runs(F.regexp_replace(X.scrub_placeholder(F.col(c)), X.LEADING_ZEROS, ""))
-             for c in ("hostkey", "hostkey_1")]
-    per_line = F.array_distinct(F.concat(*canon))
-    found = activities.select(F.explode(per_line).alias("run"))
-    code = F.when(F.length("run") <= 18, F.col("run").cast("bigint"))
-    return (found.groupBy(code.alias("code")).agg(F.count(F.lit(1)).alias("n_lines"))
+    codes = X.course_codes(F.col("hostkey"), F.col("hostkey_1")).cast("array<bigint>")
+    found = activities.select(F.explode(codes).alias("code"))
+    return (found.groupBy("code").agg(F.count(F.lit(1)).alias("n_lines"))
             .select("code", "n_lines",
                     F.coalesce(F.col("code") > min_code, F.lit(False)).alias("valid")))
 
@@ -326,6 +323,13 @@ def span_rates(days: DataFrame, friday: int = 6) -> DataFrame:
                      totals={"late_friday": F.dayofweek("date") == friday})
 
 
+def late_friday_literal(days: DataFrame, friday: int = 6, literal: int = 5) -> DataFrame:
+    """Late days among Fridays, and among the days numbered ``literal`` (5 is Thursday)."""
+    tested = {"late_friday": friday, f"late_weekday_{literal}": literal}
+    return kpi.rates(days, dict.fromkeys(tested, F.col("last_hour")),
+                     totals={name: F.dayofweek("date") == day for name, day in tested.items()})
+
+
 def programme_hours_ranking(sessions: DataFrame, min_hours: float = 100.0,
                             n: int | None = 10) -> DataFrame:
     totals = (sessions.groupBy("programme").agg(F.sum("hours").alias("hours"))

@@ -60,12 +60,18 @@ def with_return_status(lines: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def lines_with_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Full outer join of lines and returns on order id, orphans of both sides kept."""
-    marked = returns.select("order_id", F.lit(True).alias("_returned"))
-    joined = null_safe_full_join(lines.select("order_id", "row_id"), marked, "order_id")
-    return joined.select("order_id", "row_id",
-                         F.when(F.col("_returned"), F.lit("Returned"))
-                         .otherwise(F.lit("NotReturned")).alias("status"))
+    """Full outer join of lines and returns on order id, orphans of both sides kept.
+
+    Every line gives one row, also when its order was returned twice; every
+    return without a line gives one row.
+    """
+    marked = returns.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("_returns"))
+    joined = null_safe_full_join(lines.select("order_id", "row_id", F.lit(True).alias("_line")),
+                                 marked, "order_id")
+    rows = F.when(F.col("_line"), F.lit(1)).otherwise(F.col("_returns"))
+    return (joined.withColumn("_row", F.explode(F.array_repeat(F.lit(0), rows)))
+            .select("order_id", "row_id", F.when(F.col("_returns").isNotNull(), F.lit("Returned"))
+                    .otherwise(F.lit("NotReturned")).alias("status")))
 
 
 def attach_ids(facts: DataFrame, dim: DataFrame, attrs: Sequence[str], id_col: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +66,20 @@ def output_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/lectern-output"
 
 
+def source_tag(data_dir: str) -> str:
+    """Short stable name for a source folder, so results of different sources never mix."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder in shared storage and read it back."""
+    spark = df.sparkSession
+    root = (_conf(spark, CHECKPOINT_DIR_CONF) or output_root(spark)).rstrip("/")
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 

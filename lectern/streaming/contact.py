@@ -45,7 +45,7 @@ def start_contact_stream(spark: SparkSession, source_dir: str, out_dir: str,
     lines = (spark.readStream.schema(SCHEMAS["activities"])
              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     best = cohort_candidates(lines).groupBy(*SESSION_KEY).agg(
-        F.min(F.struct("row_id", "course", "date", "hours", "size")).alias("best"))
+        F.min(F.struct("row_id", F.col("course").isNull().alias("no_course"), "course", "date", "hours", "size")).alias("best"))
     log_dir = out_dir.rstrip("/") + "/updates"
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:

@@ -1,27 +1,15 @@
-"""Exactly-once, resumable batch loading of an append-only source.
+"""Exactly-once loading of a source that grows over time.
 
-Rows are loaded in order of a load timestamp, one batch per time window.
-After each batch the loader appends only rows whose key is not yet in the
-target (restricted to the batch's window, so the check reads one window of
-the target), then records the batch in a progress table. A run that stops at
-any point can be restarted: committed batches are skipped, and a batch whose
-rows were appended but not recorded is repeated without duplicates.
+The target itself is the record of progress: a run reads the newest load time it holds
+and appends the rows from there on that are not in it yet. An append becomes visible as a
+whole or not at all, so a run that stops at any point can simply be repeated.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("upper", T.TimestampNTZType()),
-    T.StructField("rows", T.LongType()),
-])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,71 +18,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
 
 
-def _ntz(value: dt.datetime):
-    """A wall-clock literal, independent of the session time zone."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-
-
-def committed(spark: SparkSession, progress_path: str) -> list[tuple[int, dt.datetime]]:
-    """Batches recorded so far, as (batch, upper bound), in batch order."""
-    if not path_exists(spark, progress_path):
-        return []
-    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).select(
-        "batch", "upper").orderBy("batch").collect()
-    return [(r["batch"], r["upper"]) for r in rows]
-
-
-def month_bounds(source: DataFrame, ts: str, months: int = 3) -> list[dt.datetime]:
-    """Upper bounds (exclusive) of windows of ``months`` calendar months covering ``ts``."""
-    lo_hi = source.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
-    if lo_hi["lo"] is None:
-        return []
-    lo, hi = lo_hi["lo"], lo_hi["hi"]
-    bounds, y, m = [], lo.year, lo.month
-    while True:
-        m += months
-        y, m = y + (m - 1) // 12, (m - 1) % 12 + 1
-        bound = dt.datetime(y, m, 1)
-        bounds.append(bound)
-        if bound > hi:
-            return bounds
-
-
-def load_in_batches(spark: SparkSession, source: DataFrame, target_path: str,
-                    progress_path: str, key: str = "row_id", ts: str = "loaded_at",
-                    bounds: list[dt.datetime] | None = None,
-                    max_batches: int | None = None) -> DataFrame:
-    """Append ``source`` to the Parquet table at ``target_path`` batch by batch.
+def load_new_rows(spark: SparkSession, source: DataFrame, target_path: str,
+                  key: str = "row_id", ts: str = "loaded_at") -> DataFrame:
+    """Append the rows of ``source`` that the Parquet table at ``target_path`` lacks.
 
-    ``bounds`` are the exclusive upper ends of the batch windows (default:
-    quarters of ``ts``). ``max_batches`` stops early (to resume later).
-    Returns the target table.
+    ``ts`` must not decrease as rows arrive. Rows with the newest time already loaded, and
+    rows without a time, are compared by ``key``; older ones are not read again. The first
+    run loads the whole backlog in one pass. Returns the target table.
     """
-    bounds = bounds if bounds is not None else month_bounds(source, ts)
-    done = committed(spark, progress_path)
-    lower = done[-1][1] if done else None
-    next_batch = done[-1][0] + 1 if done else 0
-    processed = 0
-    for upper in bounds:
-        if lower is not None and upper <= lower:
-            continue
-        if max_batches is not None and processed >= max_batches:
-            break
-        window = F.col(ts) < _ntz(upper)
-        if lower is not None:
-            window = window & (F.col(ts) >= _ntz(lower))
-        batch = source.where(window)
-        if path_exists(spark, target_path):
-            present = spark.read.parquet(target_path).where(window).select(key)
-            batch = batch.join(present, key, "left_anti")
-        batch.write.mode("append").parquet(target_path)
-        appended = spark.read.parquet(target_path).where(window).count()
-        spark.createDataFrame([(next_batch, upper, appended)], PROGRESS_SCHEMA).write.mode(
-            "append").parquet(progress_path)
-        lower, next_batch, processed = upper, next_batch + 1, processed + 1
-    return spark.read.parquet(target_path)
+    if not path_exists(spark, target_path):
+        source.write.mode("append").parquet(target_path)
+        return spark.read.schema(source.schema).parquet(target_path)
+    target = spark.read.schema(source.schema).parquet(target_path)
+    newest = F.broadcast(target.agg(F.max(ts).alias("_newest")))  # one row
+    recent = F.col(ts).isNull() | F.col("_newest").isNull() | (F.col(ts) >= F.col("_newest"))
+    present = target.join(newest, recent).select(key)
+    source.join(newest, recent).drop("_newest").join(present, key, "left_anti").select(
+        *source.columns).write.mode("append").parquet(target_path)
+    return spark.read.schema(source.schema).parquet(target_path)

@@ -8,11 +8,13 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from lectern.jobs.loads import activity_typed_load
+from lectern.jobs.reports import student_day_kpi_report
 from lectern.plans import timetable as TT
 from lectern.sources.tables import read_table
 from lectern.sources.workbook import sheet_rows
 from lectern.streaming.contact import run_contact_stream
-from lectern.streaming.incremental import load_in_batches
+from lectern.streaming.incremental import load_new_rows
 
 
 def _source(spark, n=300):
@@ -20,30 +22,39 @@ def _source(spark, n=300):
     return spark.createDataFrame(rows, "row_id bigint, v string, loaded_at timestamp_ntz")
 
 
-def test_incremental_load_resumes_exactly_once(spark, scratch_dir):
-    src = _source(spark)
-    target, progress = f"{scratch_dir}/t", f"{scratch_dir}/p"
-    bounds = [dt.datetime(2014, m, 1) for m in range(2, 13)] + [dt.datetime(2015, 1, 1)]
-    load_in_batches(spark, src, target, progress, bounds=bounds, max_batches=4)
-    assert spark.read.parquet(target).count() < 300
-    # a crash after appending a batch but before recording it: append the next
-    # window by hand, then resume
-    extra = src.where((F.col("loaded_at") >= F.lit("2014-05-01").cast("timestamp_ntz"))
-                      & (F.col("loaded_at") < F.lit("2014-06-01").cast("timestamp_ntz")))
-    extra.write.mode("append").parquet(target)
-    out = load_in_batches(spark, src, target, progress, bounds=bounds)
-    got = sorted(r.row_id for r in out.collect())
-    assert got == list(range(300))
-    again = load_in_batches(spark, src, target, progress, bounds=bounds)
-    assert again.count() == 300
+def test_incremental_load_takes_late_and_undated_rows_once(spark, scratch_dir):
+    target, source = f"{scratch_dir}/t", _source(spark)
+    cut = F.lit("2014-05-10").cast("timestamp_ntz")
+    assert load_new_rows(spark, source.where(F.col("loaded_at") < cut), target).count() < 300
+    undated = spark.createDataFrame([(900, "x", None)], source.schema)
+    same_time = source.orderBy(F.desc("loaded_at")).limit(1).withColumn("row_id", F.lit(901).cast("bigint"))
+    load_new_rows(spark, source, target)  # more rows of the same quarter, and later ones
+    everything = source.union(undated).union(same_time)
+    for _ in range(2):
+        got = load_new_rows(spark, everything, target)
+        assert sorted(r.row_id for r in got.collect()) == [*range(300), 900, 901]
+
+
+def test_typed_load_keeps_extract_as_text(spark, small_dir, scratch_dir):
+    lines = read_table(spark, small_dir, "activities").withColumn("extract", F.lit("2013"))
+    lines.write.parquet(f"{scratch_dir}/in/activities.parquet")
+    assert dict(activity_typed_load(spark, f"{scratch_dir}/in").dtypes)["extract"] == "string"
+
+
+def test_results_of_two_sources_stay_apart(spark, small_dir, odd_dir):
+    first = student_day_kpi_report(spark, small_dir)
+    before = sorted(map(tuple, first.collect()))
+    student_day_kpi_report(spark, odd_dir)
+    assert sorted(map(tuple, first.collect())) == before
 
 
 def test_stream_equals_batch_and_survives_restart(spark, small_dir, scratch_dir):
     lines = read_table(spark, small_dir, "activities")
     landing = f"{scratch_dir}/landing"
-    load_in_batches(spark, lines, landing, f"{scratch_dir}/lp", max_batches=3)
+    early = F.col("loaded_at") < F.lit("2015-01-01").cast("timestamp_ntz")
+    load_new_rows(spark, lines.where(early), landing)
     first = run_contact_stream(spark, landing, f"{scratch_dir}/s", files_per_batch=2).count()
-    load_in_batches(spark, lines, landing, f"{scratch_dir}/lp")
+    load_new_rows(spark, lines, landing)
     streamed = run_contact_stream(spark, landing, f"{scratch_dir}/s", files_per_batch=4)
     programmes = read_table(spark, small_dir, "programmes")
     batch = TT.daily_contact_hours(TT.cohort_sessions(lines, programmes)).drop("size")
