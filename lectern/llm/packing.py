@@ -144,7 +144,9 @@ def tokenize(docs: DataFrame, ranks_path: str, end_of_text: bool = True) -> Data
             encoders.append(tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
         last = [len(ranks)] if end_of_text else []
         for batch in batches:
-            yield pd.Series([encoders[0].encode_ordinary(t or "") + last for t in batch], dtype=object)
+            for start in range(0, len(batch), 500):
+                yield pd.Series([np.array(encoders[0].encode_ordinary(t or "") + last, np.int32)
+                                 for t in batch.iloc[start:start + 500]], dtype=object)
 
     return docs.select("doc_id", ids("text").alias("ids"))
 
