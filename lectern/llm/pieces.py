@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 400_000
 _SPACE = "▁"  # how pieces write a space
 _WORDS = re.compile(r" +[^ ]*")
 _WORD_START = re.compile(r"(?<=[^ ]) ")

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 400_000
 SEPARATOR = re.compile(r"[\x20\x09-\x0D]")
 
 _WORD_BASE = 0x9E3779B97F4A7C15
