@@ -27,10 +27,10 @@ from lectern.llm.text import blocks, word_hashes
 CONTEXTS, OUTCOMES = 1 << 12, 1 << 6  # hashed pairs of characters, hashed next characters
 WORDS = CONTEXTS * OUTCOMES  # outcomes of a word: new, or the same as the one before
 BUCKETS = WORDS + OUTCOMES
-PSEUDO_COUNT = 30  # how often a context must be seen before it moves a score much
+PSEUDO_COUNT = 300  # how often a context must be seen before it moves a score much
 TARGET_SAMPLE = 20_000  # most good documents that the target model is fitted on
 TEXT_EVENTS = 200  # every text weighs as much as one of this length
-LEAST_LOG_WEIGHT = -16.0  # texts below are far more typical of the raw corpus than of good text
+LEAST_LOG_WEIGHT = -20.0  # texts below are far more typical of the raw corpus than of good text
 
 
 def _character_numbers() -> np.ndarray:
