@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators import kpi
 from lectern.plans import models as M
+from lectern.plans.tree import tree_rules
 from lectern.session import job_path, source_tag
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
@@ -113,6 +114,11 @@ def decision_tree(spark, data_dir):
     return M.tree_leaves(model, births)
 
 
+def birth_tree_rules(spark, data_dir):
+    """Leaves of the pruned home-birth tree with the conditions that lead to each."""
+    return tree_rules(_births(spark, data_dir))
+
+
 def birth_place_tree(spark, data_dir):
     """Split, fit the tree on training rows, write its leaves and test predictions."""
     out = job_path(spark, "birth_place_tree", source_tag(data_dir))

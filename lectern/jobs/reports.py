@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from lectern.jobs.timetable import cohort_frame, day_frame, session_lines
 from lectern.operators import kpi
+from lectern.plans import occupation as O
 from lectern.plans import rooms as R
 from lectern.plans import serial as S
 from lectern.plans import teachers as TE
 from lectern.plans import timetable as TT
+from lectern.plans import trends as TR
 from lectern.session import job_path, release, reuse, source_tag
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
@@ -66,6 +68,32 @@ def programme_ranking_report(spark, data_dir):
     return written
 
 
+def programme_trend_report(spark, data_dir):
+    """Monthly trends of the top programmes of four rankings, for both institutions."""
+    sessions = reuse(day_frame(spark, data_dir))
+    sheet = reuse(S.clean_serial_timetable(read_table(spark, data_dir, "serial_activities")))
+    report = TR.programme_trend_report(sessions, TT.daily_span(sessions), sheet)
+    written = _publish(spark, report, job_path(spark, "programme_trend_report", source_tag(data_dir)))
+    release(sessions)
+    release(sheet)
+    return written
+
+
+def programme_yearly_trend(spark, data_dir):
+    """The monthly trends of the top programmes, summed and averaged per calendar year."""
+    return TR.programme_yearly_trend(programme_trend_report(spark, data_dir))
+
+
+def programme_compliance_scorecard(spark, data_dir):
+    """Short days, long days and long breaks of every programme of both institutions per year."""
+    columns = ["date", "programme", "start_ts", "end_ts"]
+    sheet = S.clean_serial_timetable(read_table(spark, data_dir, "serial_activities"))
+    sessions = (day_frame(spark, data_dir).select(F.lit("cohort").alias("population"), *columns)
+                .unionByName(sheet.select(F.lit("serial").alias("population"), *columns)))
+    return _publish(spark, O.compliance_scorecard(O.programme_day_gaps(sessions)),
+                    job_path(spark, "programme_compliance_scorecard", source_tag(data_dir)))
+
+
 def teacher_workload_report(spark, data_dir):
     """Teacher-day rates, written with the teacher hours ranking."""
     rows = reuse(TE.teacher_sessions(day_frame(spark, data_dir),

@@ -13,6 +13,7 @@ from lectern.operators import kpi
 from lectern.operators.numbering import dense_number
 from lectern.operators.profile import distinct_counts as _distinct_counts
 from lectern.operators.profile import table_profile as _table_profile
+from lectern.plans import occupation as O
 from lectern.plans import rooms as R
 from lectern.plans import teachers as TE
 from lectern.plans import timetable as TT
@@ -192,6 +193,11 @@ def building_hours_by_year(spark, data_dir):
     return R.building_hours_by_year(R.room_occupancy_by_year(session_lines(spark, data_dir)))
 
 
+def room_conflict_audit(spark, data_dir):
+    """Hours in which different activities hold the same room, per room and date."""
+    return O.room_conflicts(TT.clean_activities(_activities(spark, data_dir)))
+
+
 def building_activity_mix(spark, data_dir):
     return R.building_activity_mix(session_lines(spark, data_dir))
 

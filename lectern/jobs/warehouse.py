@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.plans import warehouse as W
 from lectern.session import job_path, release, reuse, source_tag
-from lectern.sources.sinks import WarehouseTarget, list_tables, publish_tables, read_back
+from lectern.sources.sinks import WarehouseTarget, list_tables, publish_tables, read_back, write_report
 from lectern.sources.tables import read_table
 
 
@@ -127,3 +127,10 @@ def warehouse_read_back(spark, data_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def retail_monthly_report(spark, data_dir):
+    """Monthly figures per region with growth on the year before, written as a report."""
+    path = job_path(spark, "retail_monthly_report", source_tag(data_dir))
+    write_report(W.retail_monthly_report(_lines(spark, data_dir), _returns(spark, data_dir)), path)
+    return spark.read.parquet(path)

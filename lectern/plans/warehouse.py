@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions import text as X
+from lectern.operators.kpi import pct
 from lectern.operators.numbering import dense_dimension
 from lectern.operators.relational import null_safe_full_join
 
@@ -175,3 +176,29 @@ def late_by_subcategory(lines: DataFrame) -> DataFrame:
     flag = late_flag(ship_days(lines))
     return lines.groupBy("product_sub_category").agg(
         F.count_if(flag == "Late").alias("late"), F.count_if(flag == "NotLate").alias("not_late"))
+
+
+def retail_monthly_report(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Orders, lines, sales, profit, late and returned shares per region and month.
+
+    ``sales_growth_pct`` compares with the same month one year earlier; it is null without
+    such a month. Lines without a real order date form one row per region.
+    """
+    ordered = F.try_to_date(F.col("order_date"), DAY_FIRST)
+    late = late_flag(ship_days(lines))
+    facts = with_return_status(lines.withColumn("late", late), returns).select(
+        "region", F.year(ordered).alias("year"), F.month(ordered).alias("month"), "order_id", "sales", "status", "late",
+        X.parse_decimal_text(F.col("profit")).alias("profit"))
+    n_lines = F.count(F.lit(1))
+    months = facts.groupBy("region", "year", "month").agg(
+        F.count_distinct("order_id").alias("n_orders"), n_lines.alias("n_lines"),
+        money_sum(F.col("sales")).alias("sales"), money_sum(F.col("profit")).alias("profit"),
+        pct(F.count_if(F.col("late") == "Late"), F.count("late")).alias("late_pct"),
+        pct(F.count_if(F.col("status") == "Returned"), n_lines).alias("returned_pct"))
+    before = months.select(F.col("region").alias("_region"), (F.col("year") + 1).alias("_year"),
+                           F.col("month").alias("_month"), F.col("sales").alias("_before"))
+    same = (F.col("region").eqNullSafe(F.col("_region")) & (F.col("year") == F.col("_year"))
+            & (F.col("month") == F.col("_month")))
+    growth = F.when(F.col("_before") != 0, 100.0 * (F.col("sales") - F.col("_before")) / F.col("_before"))
+    return (months.join(before, same, "left").withColumn("sales_growth_pct", growth)
+            .drop("_region", "_year", "_month", "_before"))
