@@ -15,6 +15,8 @@ from lectern.llm.store import keep, small
 
 LEAST_LANGUAGE_SCORE = 0.25
 JUDGED_CHARS = 200  # shorter texts are too short to tell that they are in no known language
+COPY_WORDS = 5  # words of a shingle
+COPY_SIMILARITY = (80, 100)  # documents whose shingles agree this far are near copies
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return _without(docs, jaccard.similar_groups(docs).filter("doc_id != component_id"))
+    groups = jaccard.similar_groups(docs, words=COPY_WORDS, similarity=COPY_SIMILARITY)
+    return _without(docs, groups.filter("doc_id != component_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

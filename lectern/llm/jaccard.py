@@ -53,28 +53,33 @@ def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterato
             yield mix(np.sum(few * factors[:len(few)], dtype=np.uint64, keepdims=True) + np.uint64(len(few)))[:len(few)]
 
 
-def _most_differences(size: int) -> int:
+def _most_differences(size: int, similarity: tuple[int, int]) -> int:
     """Largest symmetric difference of two linked sets of at most ``size`` elements."""
-    part, whole = SIMILARITY
+    part, whole = similarity
     return 2 * size * (whole - part) // (whole + part)
 
 
 @cache
-def _fragments(size: int) -> tuple[int, int]:
+def _fragments(size: int, similarity: tuple[int, int]) -> tuple[int, int]:
     """Number of fragments for pairs whose larger set has ``size`` elements, and how many of
-    these may be empty in both sets while another one still agrees."""
-    bound = 6
+    these may be empty in both sets while another one still agrees.
+
+    Sets that may differ more are cut into more fragments, of which more are empty.
+    """
+    part, whole = similarity
+    bound = (whole + part - 1) // max(2 * (whole - part), 1)  # up to here only equal sets are linked
     while bound < size:
         bound = int(bound * _GROWTH) + 1
-    differences = _most_differences(bound)
-    spare = -(-differences // 5)
+    differences = _most_differences(bound, similarity)
+    spare = -(-differences // 5) if part * 100 >= whole * 85 else differences
     return differences + 1 + spare, spare
 
 
-def _of_fragments(elements: np.ndarray, size: int, salt: int) -> tuple[np.ndarray, bool]:
+def _of_fragments(elements: np.ndarray, size: int, salt: int,
+                  similarity: tuple[int, int]) -> tuple[np.ndarray, bool]:
     """Signatures of the fragments of ``elements``, for pairs whose larger set has ``size``
     elements, and whether few enough fragments are empty to rely on the others."""
-    count, spare = _fragments(size)
+    count, spare = _fragments(size, similarity)
     if count == 1:  # only equal sets are linked
         return np.zeros(0, np.uint64), True
     names = mix(np.arange(count, dtype=np.uint64) + np.uint64((2 * count + salt) << 32))
@@ -86,69 +91,76 @@ def _of_fragments(elements: np.ndarray, size: int, salt: int) -> tuple[np.ndarra
     return (np.concatenate([found, np.delete(names, fragment[starts])]) if salt else found), False
 
 
-def signatures(elements: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def signatures(elements: np.ndarray, frequent: np.ndarray,
+               similarity: tuple[int, int] = SIMILARITY) -> np.ndarray:
     """All signatures of one set. ``frequent`` marks the counters of frequent shingles."""
-    part, whole = SIMILARITY
+    part, whole = similarity
+    sizes = [len(elements)]  # of the larger set of a pair, close enough to miss no number of fragments
+    while sizes[-1] * _GROWTH < len(elements) * whole // part:
+        sizes.append(int(sizes[-1] * _GROWTH) + 1)
+    sizes.append(len(elements) * whole // part)
     rare = elements[~frequent[elements >> np.uint64(64 - _COUNTER_BITS)]]
     found = []
-    for size in {_fragments(n): n for n in (len(elements), len(elements) * whole // part)}.values():
-        of_rare, enough = _of_fragments(rare, size, 0)
+    for size in {_fragments(n, similarity): n for n in sizes}.values():
+        of_rare, enough = _of_fragments(rare, size, 0, similarity)
         found.append(of_rare)
         if not enough:
-            found.append(_of_fragments(elements, size, 1)[0])
+            found.append(_of_fragments(elements, size, 1, similarity)[0])
     return np.concatenate(found)
 
 
-def _count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_frequent(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     counts = np.zeros(1 << _COUNTER_BITS, np.int64)
     for batch in batches:
         for start in range(0, len(batch), 500):
-            sets = [*shingle_sets(list(batch["text"].iloc[start:start + 500])), np.zeros(0, np.uint64)]
+            sets = [*shingle_sets(list(batch["text"].iloc[start:start + 500]), words), np.zeros(0, np.uint64)]
             counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - _COUNTER_BITS), minlength=len(counts))
     yield pd.DataFrame({"counter": np.flatnonzero(counts > 4 * counts.mean() + 16)})
 
 
-def frequent_counters(texts: DataFrame) -> np.ndarray:
+def frequent_counters(texts: DataFrame, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Marks the counters that stand out in any partition of ``texts``.
 
     They only decide the order of shingles, so any choice gives the same links.
     """
-    found = texts.select("text").mapInPandas(_count_frequent, "counter bigint").distinct().toPandas()
+    found = texts.select("text").mapInPandas(
+        lambda batches: _count_frequent(batches, words), "counter bigint").distinct().toPandas()
     marks = np.zeros(1 << _COUNTER_BITS, bool)
     marks[found["counter"].to_numpy(np.int64)] = True
     return marks
 
 
-def _describe(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _describe(texts: DataFrame, frequent: np.ndarray, words: int, similarity: tuple[int, int]) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``signatures``."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                sets = list(shingle_sets(list(part["text"])))
+                sets = list(shingle_sets(list(part["text"]), words))
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy(), "n_shingles": [len(s) for s in sets],
                     "set_id": np.array([np.sum(mix(s), dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                    "signatures": [signatures(s, frequent).view(np.int64) for s in sets]})
+                    "signatures": [signatures(s, frequent, similarity).view(np.int64) for s in sets]})
     return texts.mapInPandas(rows, "doc_id bigint, n_shingles bigint, set_id bigint, signatures array<bigint>")
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     """The shingle sets of some documents, one row per fragment of the global order."""
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.iloc[start:start + 500]
             rows = [(node, k, piece.view(np.int64))
-                    for node, s in zip(part["node"], shingle_sets(list(part["text"])))
+                    for node, s in zip(part["node"], shingle_sets(list(part["text"]), words))
                     for k, piece in enumerate(np.split(s, np.searchsorted(
                         s, np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // COUNT_FRAGMENTS))))
                     if len(piece)]
             yield pd.DataFrame(rows, columns=["node", "fragment", "hashes"])
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, sizes: DataFrame, words: int,
+            similarity: tuple[int, int]) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose similarity reaches the threshold."""
-    part, whole = SIMILARITY
+    part, whole = similarity
     n = F.col("n_shingles")
     sized = (pairs.join(sizes.select(F.col("node").alias("a"), n.alias("n_a")), "a")
              .join(sizes.select(F.col("node").alias("b"), n.alias("n_b")), "b")
@@ -156,7 +168,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
     sized = keep(sized, "pairs")
     wanted = keep(sized.select(F.col("a").alias("node")).union(sized.select("b")).distinct(), "wanted")
     cut = keep(texts.join(small(wanted), "node").mapInPandas(
-        _cut, "node bigint, fragment int, hashes array<bigint>"), "fragments")
+        lambda batches: _cut(batches, words), "node bigint, fragment int, hashes array<bigint>"), "fragments")
     ones = cut.select(F.col("node").alias("a"), "fragment", F.col("hashes").alias("of_a"))
     others = cut.select(F.col("node").alias("b"), "fragment", F.col("hashes").alias("of_b"))
     overlaps = (sized.join(ones, "a").join(others, ["b", "fragment"])
@@ -166,14 +178,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
                 .select("a", "b"), "linked")
 
 
-def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
+                   similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
+    Documents are linked if their sets of shingles of ``words`` words have at least the
+    ``similarity`` (intersection over union), a fraction of whole numbers above 0.
     ``component_id`` is the smallest id that links reach; ids are whole numbers. A null
     text, or one without words, has no shingles and is linked with nothing.
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    described = keep(_describe(texts, frequent_counters(texts)), "shingles")
+    described = keep(_describe(texts, frequent_counters(texts, words), words, similarity), "shingles")
     filled = described.filter("n_shingles > 0")
     equal = keep(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node")), "sets")
 
@@ -185,7 +200,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     nodes = texts.withColumnRenamed("doc_id", "node")
     to_hub = _linked(shared.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(),
-                     nodes, equal)
+                     nodes, equal, words, similarity)
     groups = connected_components(to_hub, "a", "b")
 
     placed = keep(shared.filter("node != hub").join(small(groups), "node", "left")
@@ -196,7 +211,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     across = (open_marks.alias("x").join(open_marks.alias("y"), "signature")
               .filter("x.component < y.component")
               .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    groups = connected_components(to_hub.union(_linked(across, nodes, equal)), "a", "b")
+    groups = connected_components(to_hub.union(_linked(across, nodes, equal, words, similarity)), "a", "b")
 
     of_set = equal.join(small(groups), "node", "left").select(
         "set_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))

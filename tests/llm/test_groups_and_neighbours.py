@@ -11,13 +11,13 @@ from lectern.llm import jaccard, neighbours
 from lectern.llm.components import connected_components
 
 
-def _shingles(text):
+def _shingles(text, n):
     words = (text or "").lower().split()
-    return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def _expected(rows):
-    sets, root = {i: _shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+def _expected(rows, n, percent):
+    sets, root = {i: _shingles(t, n) for i, t in rows}, {i: i for i, _ in rows}
 
     def top(i):
         while root[i] != i:
@@ -25,13 +25,14 @@ def _expected(rows):
         return i
 
     for a, b in itertools.combinations(sorted(sets), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and sets[b]:
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and sets[b]:
             a, b = top(a), top(b)
             root[max(a, b)] = min(a, b)
     return {i: (len(sets[i]), top(i)) for i in sets}
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80), (3, 50)])
+def test_groups_match_brute_force(spark, n, percent):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
     passage, rows = " ".join(word() for _ in range(60)), []
@@ -44,8 +45,9 @@ def test_groups_match_brute_force(spark):
             rows.append((len(rows), " ".join(copy) + (" " + passage if base % 3 == 0 else "")))
     rows += [(200 + i, t) for i, t in enumerate([None, "", " \n", "one two", "One  two", "one two three", passage, passage])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("other"))
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()}
-    assert got == _expected(rows)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(
+        docs, words=n, similarity=(percent, 100)).collect()}
+    assert got == _expected(rows, n, percent)
 
 
 def test_groups_of_an_empty_table(spark):
