@@ -5,6 +5,7 @@ discounted by the share of its characters that are links. The element with most
 the article; siblings with enough points of their own are kept with it. Elements that are
 never article text (menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 reader comments) are left out before scoring, by tag, role or words of their class and id.
+Such words also name layouts ("has-sidebar"), so an element around the article stays.
 """
 
 from __future__ import annotations
@@ -31,15 +32,20 @@ NEVER_TEXT_LABELS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "consent disqus footer header menu modal nav navbar navigation newsletter notice popup promo related share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary search".split())
+# Names of text that can be longer than the article it comes with.
+_BESIDE_ARTICLE = re.compile(r"(?:^|\s)(?:comments?|disqus|cookies?|consent|modal|popup)(?![a-z])", re.I)
 _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     parent: _Element | None
     hidden: bool
+    labels: list[str] = field(default_factory=list)  # those that name something other than article text
     points: float = 0.0
+    plain_chars: int = 0  # outside links
+    around_article: bool = False
 
 
 @dataclass
@@ -49,19 +55,43 @@ class _Block:
     link_chars: int = 0
 
 
-def _hidden(tag: str, attributes: str) -> bool:
-    if tag in NEVER_TEXT:
-        return True
+def _suspect_labels(tag: str, attributes: str) -> list[str]:
+    """Values of class, id and role with a word that names something other than article text."""
     if tag in ("html", "body", "main", "article") or not attributes:
-        return False
-    return any(word in NEVER_TEXT_LABELS for found in _LABELS.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(found).lower()))
+        return []
+    return [label for found in _LABELS.findall(attributes) if (label := "".join(found))
+            and not NEVER_TEXT_LABELS.isdisjoint(re.split(r"[^a-z]+", label.lower()))]
+
+
+def _hide_labelled(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Hide elements by their labels, except those around the first article or most of the text.
+
+    ``elements`` are in page order. Comments and notices can be longer than the article, and
+    so can an advert ("ad", not "has-ad") beside an <article>: they only stay if there is no
+    other text.
+    """
+    for block in blocks:
+        block.parent.plain_chars += sum(map(len, block.parts)) - block.link_chars
+    for tag in ("main", "article"):
+        element = next((e for e in elements if e.tag == tag and not e.hidden), None)
+        while element:
+            element.around_article = True
+            element = element.parent
+    for element in reversed(elements[1:]):
+        element.parent.plain_chars += element.plain_chars
+    everything, marked = elements[0].plain_chars, elements[0].around_article
+    for element in elements[1:]:
+        if element.labels and not element.around_article:
+            beside = any(_BESIDE_ARTICLE.search(label) or marked and not NEVER_TEXT_LABELS.isdisjoint(label.lower().split())
+                         for label in element.labels)
+            element.hidden |= element.plain_chars < everything if beside else 2 * element.plain_chars <= everything
+        element.hidden |= element.parent.hidden
 
 
 def _blocks(html: str) -> list[tuple[_Element, str, float]]:
     """(element, text, share of link characters) of every visible block, in page order."""
     here = root = _Element("", None, False)
-    blocks, links, at = [_Block(root)], 0, 0
+    elements, blocks, links, at = [root], [_Block(root)], 0, 0
 
     def text(piece: str) -> None:
         if piece and not here.hidden:
@@ -86,15 +116,19 @@ def _blocks(html: str) -> list[tuple[_Element, str, float]]:
         elif tag not in VOID:
             if here.tag == "p" or here.tag == tag and tag in _ENDS_ITSELF:
                 here = here.parent
-            here = _Element(tag, here, here.hidden or _hidden(tag, found[4]))
+            here = _Element(tag, here, here.hidden or tag in NEVER_TEXT, _suspect_labels(tag, found[4]))
+            elements.append(here)
         if blocks[-1].parts:
             blocks.append(_Block(here))
         else:
             blocks[-1].parent = here
     text(html[at:].partition("<")[0] if re.search(r"<[/a-z][^>]*\Z", html[at:], re.I) else html[at:])
 
+    _hide_labelled(elements, blocks)
     found = []
     for block in blocks:
+        if block.parent.hidden:
+            continue
         raw = "".join(block.parts)
         if words := " ".join(unescape(raw).split()):
             found.append((block.parent, words, block.link_chars / len(raw)))

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -26,6 +27,15 @@ def test_main_text(spark):
     assert got[-1].n_chars == 4 + 5 * 50_000
 
 
+@pytest.mark.parametrize("wrapper", ['class="has-sidebar"', 'class="header-fixed"', 'id="content" class="no-comments"'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_layout_names_do_not_hide_the_article(wrapper, tag):
+    page = (f"<body><div {wrapper}><{tag}><p>A long, long article, with commas.</p><p>And its end.</p></{tag}>"
+            "<div class='sidebar'><p>See also, more</p></div></div><div id='comments'><article><p>"
+            + "One more comment, and another. " * 9 * (tag == "article") + "</p></article></div></body>")
+    assert html.main_text(page) == "A long, long article, with commas. And its end."
+
+
 def test_events_fold_into_final_messages(spark):
     # Made-up log: a streamed answer that is regenerated, and a question that is edited.
     log = [(1, 1, 1, "message", "user", "hi"), (1, 2, 2, "message", "assistant", None), (1, 2, 3, "delta", None, "bad"),
