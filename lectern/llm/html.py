@@ -2,7 +2,9 @@
 
 Every text block passes points for its length and commas to the elements around it,
 discounted by the share of its characters that are links. The element with most points is
-the article; siblings with enough points of their own are kept with it. Elements that are
+the core of the article. What lies beside it is kept if it has enough points of its own or is
+running text with few links; so is what lies beside the parent, as long as the parent holds
+mostly such text or is part of an <article> or <main>. Elements that are
 never article text (menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 reader comments) are left out before scoring, by tag, role or words of their class and id.
 Such words also name layouts ("has-sidebar"), so an element around the article stays.
@@ -34,6 +36,8 @@ NEVER_TEXT_LABELS = frozenset(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary search".split())
 # Names of text that can be longer than the article it comes with.
 _BESIDE_ARTICLE = re.compile(r"(?:^|\s)(?:comments?|disqus|cookies?|consent|modal|popup)(?![a-z])", re.I)
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote".split())
+MOST_LINKS = 1 / 3  # share of link characters in running text
 _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 
@@ -135,6 +139,65 @@ def _blocks(html: str) -> list[tuple[_Element, str, float]]:
     return found
 
 
+@dataclass(eq=False)
+class _Part:
+    """An element with visible text, or (without parts of its own) one block of text."""
+    parent: _Part | None
+    tag: str = ""
+    points: float = 0.0
+    chars: float = 0.0
+    link_chars: float = 0.0
+    running_chars: float = 0.0  # in paragraphs, headings and lists
+    parts: list[_Part] = field(default_factory=list)
+    kept: bool = False
+
+
+def _parts(blocks: list[tuple[_Element, str, float]]) -> tuple[list[_Part], list[_Part]]:
+    """The elements around ``blocks``, each after its parent, and one part per block."""
+    known: dict[_Element, _Part] = {}
+    elements, leaves = [], []
+    for element, words, link_share in blocks:
+        path = []
+        while element and element not in known:
+            path.append(element)
+            element = element.parent
+        for e in reversed(path):
+            known[e] = part = _Part(known.get(e.parent), e.tag)
+            elements.append(part)
+            if part.parent:
+                part.parent.parts.append(part)
+        around = known[path[0] if path else element]
+        leaf = _Part(around, chars=len(words), link_chars=len(words) * link_share,
+                     running_chars=len(words) * (around.tag in TEXT_TAGS))
+        around.parts.append(leaf)
+        leaves.append(leaf)
+    for part in leaves + elements[::-1]:
+        if part.parent:
+            part.parent.chars += part.chars
+            part.parent.link_chars += part.link_chars
+            part.parent.running_chars += part.running_chars
+    return elements, leaves
+
+
+def _keep_around(core: _Part) -> None:
+    """Mark ``core`` and the article text beside it and beside the elements around it."""
+    bound = core
+    while bound and bound.tag not in ("article", "main"):
+        bound = bound.parent
+    core.kept, here, kept_chars = True, core, core.chars
+    while here.parent:
+        for part in here.parent.parts:
+            few_links = part.link_chars < MOST_LINKS * part.chars
+            running = bound or 2 * part.running_chars > part.chars
+            if part is not here and (part.points >= max(2.0, core.points / 5)
+                                     or here is not bound and few_links and running):
+                part.kept = True
+                kept_chars += part.chars
+        if here is bound or here.parent.tag in ("body", "html") or not bound and kept_chars < 0.8 * here.parent.chars:
+            break
+        here = here.parent
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none.
 
@@ -142,31 +205,26 @@ def main_text(html: str | None) -> str:
     Unclosed, truncated and badly nested markup is accepted.
     """
     blocks = _blocks(html or "")
-    elements: dict[int, _Element] = {}
-    for element, words, link_share in blocks:
+    elements, leaves = _parts(blocks)
+    scored: dict[int, _Part] = {}
+    for leaf, (_, words, link_share) in zip(leaves, blocks):
         points = (1 + words.count(",") + min(len(words) / 100, 3)) * (1 - link_share)
-        around = element.parent if element.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote") \
-            and element.parent else element
+        around = leaf.parent
+        if around.tag in TEXT_TAGS and around.parent:
+            around = around.parent
         for share in (1, 0.5, 0.25):
             around.points += points * share
-            elements[id(around)] = around
+            scored[id(around)] = around
             if not around.parent:
                 break
             around = around.parent
-    if not elements:
+    core = max(scored.values(), key=lambda e: e.points, default=None)
+    if not core or core.points <= 0:
         return ""
-    best = max(elements.values(), key=lambda e: e.points)
-    kept = {id(best)} | {i for i, e in elements.items()
-                         if e.parent is best.parent and e.points >= max(2.0, best.points / 5)}
-
-    def belongs(element: _Element | None) -> bool:
-        while element:
-            if id(element) in kept:
-                return True
-            element = element.parent
-        return False
-
-    return " ".join(words for element, words, _ in blocks if belongs(element)) if best.points > 0 else ""
+    _keep_around(core)
+    for part in elements + leaves:
+        part.kept |= bool(part.parent and part.parent.kept)
+    return " ".join(words for leaf, (_, words, _) in zip(leaves, blocks) if leaf.kept)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

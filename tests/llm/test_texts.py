@@ -36,6 +36,17 @@ def test_layout_names_do_not_hide_the_article(wrapper, tag):
     assert html.main_text(page) == "A long, long article, with commas. And its end."
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_text_beside_the_longest_part_is_kept(around):
+    most = "".join(f"<p>Paragraph {i}, with commas, and more.</p>" for i in range(30))
+    page = (f"<body><div><a href=x>Home</a> <a href=y>News</a></div><{around}><h1>Heading</h1><p>The lead.</p>"
+            f"<section><h2>Short</h2><p>Few words.</p></section><div><div>{most}</div><p>Near the end.</p></div>"
+            f"<ul><li><a href=z>Another page</a></ul><p>The end.</p></{around}><div>Imprint</div></body>")
+    text = html.main_text(page)
+    assert text.startswith("Heading The lead. Short Few words. Paragraph 0, with")
+    assert text.endswith("Paragraph 29, with commas, and more. Near the end. The end.")
+
+
 def test_events_fold_into_final_messages(spark):
     # Made-up log: a streamed answer that is regenerated, and a question that is edited.
     log = [(1, 1, 1, "message", "user", "hi"), (1, 2, 2, "message", "assistant", None), (1, 2, 3, "delta", None, "bad"),
