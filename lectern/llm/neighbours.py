@@ -13,6 +13,7 @@ full recall; well-clustered vectors make the check cheap, unstructured ones make
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -138,18 +139,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "ve
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest vectors of each query.
 
     ``score`` is the Euclidean distance. A query is not its own neighbour; ties go to the
-    smaller id; with fewer candidates all are returned. Unusable vectors, and those with
-    fewer components than the longest, take no part.
+    smaller id; with fewer candidates all are returned. Unusable vectors take no part, and
+    vectors are only compared with those that have as many components.
     """
     rows = vectors.filter(usable(vector)).select(
         F.col(vec_id).cast("bigint").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    lengths = [r[0] for r in rows.groupBy(F.size("vector").alias("length")).agg(F.max("is_query").alias("asked"))
+               .filter("asked").select("length").orderBy("length").collect()]
+    found = [_nearest_of_length(rows.filter(F.size("vector") == length), k) for length in lengths or [0]]
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(rows: DataFrame, k: int) -> DataFrame:
+    """The result of ``nearest`` for usable vectors of one length."""
     keys = F.pandas_udf(lambda v: pd.Series(list(_curve_keys(_matrix(v)))), "array<bigint>")
-    placed = keep(rows.filter(F.size("vector") == length).withColumn("keys", keys("vector")), "vectors")
+    placed = keep(rows.withColumn("keys", keys("vector")), "vectors")
 
     orders = placed.select("*", F.posexplode("keys").alias("curve", "key")).drop("keys")
-    parts = max(placed.rdd.getNumPartitions(), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(placed.rdd.getNumPartitions(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sorted_rows = orders.repartitionByRange(parts, "curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id")
     first = keep(_best(sorted_rows.drop("key").mapInPandas(_windows(k), _FOUND), k), "near")
 

@@ -86,6 +86,13 @@ def test_fewer_vectors_than_neighbours(spark):
     assert neighbours.nearest(frame.filter("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_vectors_of_other_lengths_remove_none(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(6)] + [(10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 4.0]), (12, [5.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, F.col("vec_id").isin(0, 10, 12), k=2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 2), (10, 1, 11)]
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     order = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
