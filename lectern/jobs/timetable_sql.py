@@ -254,8 +254,8 @@ FROM span"""
 DAILY_SPAN_FIXED_SLOT = "WITH " + _LINES + """,
 days AS (
   SELECT date, programme, min(start_ts) AS first_start, max(start_ts) AS last_start
-  FROM clean WHERE date IS NOT NULL AND start_ts IS NOT NULL AND size <> 0
-  GROUP BY date, programme
+  FROM clean WHERE date IS NOT NULL
+  GROUP BY date, programme HAVING sum(size) <> 0 AND min(start_ts) IS NOT NULL
 )
 SELECT date, programme, first_start, last_start + INTERVAL 6300 SECOND AS day_end,
        date_diff('second', first_start, last_start + INTERVAL 6300 SECOND) / 3600.0

@@ -298,13 +298,17 @@ def daily_span(sessions: DataFrame, long_hours: float = 8.75, friday: int = 6) -
 
 def daily_span_fixed_slot(activities: DataFrame, slot_seconds: int = 6300,
                           long_hours: float = 8.15, friday: int = 6) -> DataFrame:
-    """Span per (date, programme) when a day ends ``slot_seconds`` after its last start."""
-    lines = (coded_lines(activities)
-             .where(F.col("date").isNotNull() & F.col("start_ts").isNotNull()
-                    & (F.col("size") != 0))
+    """Span per (date, programme) when a day ends ``slot_seconds`` after its last start.
+
+    Days whose sizes sum to 0 are left out; a session of unknown size or size 0 counts
+    towards the span of any other day.
+    """
+    lines = (coded_lines(activities).where(F.col("date").isNotNull())
              .withColumn("programme", X.first_word(F.col("name"))))
-    days = lines.groupBy("date", "programme").agg(F.min("start_ts").alias("first_start"),
-                                                  F.max("start_ts").alias("last_start"))
+    days = (lines.groupBy("date", "programme")
+            .agg(F.min("start_ts").alias("first_start"), F.max("start_ts").alias("last_start"),
+                 F.sum("size").alias("size"))
+            .where((F.col("size") != 0) & F.col("first_start").isNotNull()))
     day_end = F.timestamp_add("SECOND", F.lit(slot_seconds), F.col("last_start"))
     days = days.withColumn("day_end", day_end).withColumn(
         "span_hours", D.hours_between(F.col("first_start"), F.col("day_end")))

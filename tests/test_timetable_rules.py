@@ -134,3 +134,11 @@ def test_typed_load_reasons(spark):
     assert got == {1: (None, 10), 2: ("bad_date", 10), 3: ("bad_start", 10),
                    4: ("bad_end", 10), 5: ("end_before_start", 10), 6: ("bad_size", None),
                    7: ("bad_size", -5), 8: (None, None), 9: (None, 12)}
+
+
+def test_sessions_of_unknown_size_count_towards_the_day(spark):
+    rows = [line(1, "P a", "08:00:00", "09:00:00", size="0"), line(2, "P b", "10:00:00", "11:00:00", size="10"),
+            line(3, "P c", "15:00:00", "16:00:00", size=None), line(4, "Q a", "09:00:00", "10:00:00", size="0"),
+            line(5, "Q b", "11:00:00", "12:00:00", size=None), line(6, "R a", None, "12:00:00")]
+    days = TT.daily_span_fixed_slot(spark.createDataFrame(rows, ACT)).collect()
+    assert [(d.programme, d.first_start.hour, d.span_hours, d.long_day) for d in days] == [("P", 8, 8.75, True)]
