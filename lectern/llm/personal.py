@@ -323,7 +323,7 @@ def document_personal_data(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = personal_spans(docs, train_model(docs))
     plain = F.filter("spans", lambda s: s.plain)
+    of_kind = lambda kind: F.filter(plain, lambda s: s.kind == kind)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    return found.select("doc_id", *[F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
-                                    for kind in KINDS],
+    return found.select("doc_id", *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
                         F.sha2(joined(plain).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -3,6 +3,7 @@
 All addresses and numbers are made up.
 """
 
+import hashlib
 import random
 import re
 
@@ -66,3 +67,13 @@ def test_without_examples_only_the_patterns_count(spark, docs):
     model = personal.train_model(empty)
     assert personal.personal_spans(empty, model).count() == 0
     assert [s[3] for s in personal.Finder(model).spans(f"10.0.0.1 {CARDS[2]}")] == [True]
+
+
+def test_counts_and_digests_of_a_table(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for row in personal.document_personal_data(spark, scratch_dir).join(docs.select("doc_id", "text"), "doc_id").collect():
+        plain = _by_regex(row.text or "")
+        listed = [f"{personal.KINDS[kind]}:{start}:{end}" for start, end, kind in plain]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(k == i for *_, k in plain) for i in range(4)]
+        assert set(listed) <= set(row.spans.split(",")) | {""}
