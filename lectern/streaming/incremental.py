@@ -7,37 +7,27 @@ whole or not at all, so a run that stops at any point can simply be repeated.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table can be opened at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+from lectern.streaming.batches import BatchTable
 
 
 def load_new_rows(spark: SparkSession, source: DataFrame, target_path: str,
                   key: str = "row_id", ts: str = "loaded_at") -> DataFrame:
-    """Append the rows of ``source`` that the Parquet table at ``target_path`` lacks.
+    """Append the rows of ``source`` that the batch table at ``target_path`` lacks.
 
     ``ts`` must not decrease as rows arrive. Rows with the newest time already loaded, and
     rows without a time, are compared by ``key``; older ones are not read again. The first
     run loads the whole backlog in one pass. Returns the target table.
     """
-    if not path_exists(spark, target_path):
-        source.write.mode("append").parquet(target_path)
-        return spark.read.schema(source.schema).parquet(target_path)
-    target = spark.read.schema(source.schema).parquet(target_path)
+    table = BatchTable(spark, target_path, source.schema)
+    if not table.records():
+        table.append(source)
+        return table.read()
+    target = table.read()
     newest = F.broadcast(target.agg(F.max(ts).alias("_newest")))  # one row
     recent = F.col(ts).isNull() | F.col("_newest").isNull() | (F.col(ts) >= F.col("_newest"))
     present = target.join(newest, recent).select(key)
-    source.join(newest, recent).drop("_newest").join(present, key, "left_anti").select(
-        *source.columns).write.mode("append").parquet(target_path)
-    return spark.read.schema(source.schema).parquet(target_path)
+    table.append(source.join(newest, recent).drop("_newest").join(present, key, "left_anti"))
+    return table.read()

@@ -13,7 +13,8 @@ from lectern.jobs.reports import student_day_kpi_report
 from lectern.plans import timetable as TT
 from lectern.sources.tables import read_table
 from lectern.sources.workbook import sheet_rows
-from lectern.streaming.contact import run_contact_stream
+from lectern.streaming.batches import BatchTable
+from lectern.streaming.contact import COMPACT_AFTER, compact, current_contact_hours, run_contact_stream, update_log
 from lectern.streaming.incremental import load_new_rows
 
 
@@ -100,3 +101,43 @@ def test_delimited_latin1_with_repeated_header(spark, scratch_dir):
     df = read_delimited(spark, path, names=["name", "hostkey", "hostkey_1", "size"])
     rows = [tuple(r) for r in df.orderBy("name").collect()]
     assert rows == [("Café B1 x", 201400001, None, 10), ("P B2 y", None, "#SPLUS1", 20)]
+
+
+def _interrupted(table: BatchTable, rows) -> None:
+    """What an append leaves behind that stopped before its record was written."""
+    rows.write.parquet(f"{table.path}/0123interrupted")
+
+
+def test_unfinished_appends_are_not_read(spark, scratch_dir):
+    source = _source(spark)
+    table = BatchTable(spark, f"{scratch_dir}/t", source.schema)
+    assert table.read().count() == 0 and table.labels() == set()
+    table.append(source.where("row_id < 100"), ["a"])
+    _interrupted(table, source.where("row_id BETWEEN 100 AND 200"))
+    assert table.read().count() == 100
+    table.append(source.where("row_id >= 100"), ["b", "c"])
+    assert sorted(r.row_id for r in table.read().collect()) == [*range(300)] and table.labels() == {"a", "b", "c"}
+    table.append(source.where("row_id = 5"), snapshot=True)
+    table.append(source.where("row_id = 6"), ["d"])
+    assert sorted(r.row_id for r in table.read().collect()) == [5, 6] and table.labels() == {"a", "b", "c", "d"}
+
+
+def test_interrupted_load_is_repeated_whole(spark, scratch_dir):
+    source = _source(spark)
+    cut = F.lit("2014-05-10").cast("timestamp_ntz")
+    load_new_rows(spark, source.where(F.col("loaded_at") < cut), f"{scratch_dir}/t")
+    # Only the newest of the next rows had arrived when the load stopped.
+    _interrupted(BatchTable(spark, f"{scratch_dir}/t", source.schema), source.where("loaded_at > '2014-11-01'"))
+    assert sorted(r.row_id for r in load_new_rows(spark, source, f"{scratch_dir}/t").collect()) == [*range(300)]
+
+
+def test_compacted_log_gives_the_same_hours(spark, small_dir, scratch_dir):
+    lines = read_table(spark, small_dir, "activities").repartition(12)
+    lines.write.parquet(f"{scratch_dir}/landing")
+    want = sorted(map(tuple, run_contact_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/s", 1).collect()))
+    log = update_log(spark, f"{scratch_dir}/s")
+    assert len(log.records()) > COMPACT_AFTER and len(log.since_snapshot()) <= COMPACT_AFTER
+    _interrupted(log, log.read())  # a compaction that stopped
+    compact(log, after=0)
+    assert len(log.since_snapshot()) == 1
+    assert sorted(map(tuple, current_contact_hours(spark, f"{scratch_dir}/s").collect())) == want
