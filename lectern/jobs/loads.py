@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.plans import timetable as TT
 from lectern.session import job_path, source_tag
+from lectern.sources.csv import read_records
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
 from lectern.streaming.incremental import load_new_rows
@@ -39,6 +40,23 @@ def activity_typed_load(spark, data_dir):
     return typed.select(*TYPED_COLUMNS)
 
 
+EXTRACT_COLUMNS = ["row_id", "extract", "name", "description", "hostkey", "hostkey_1", "activity_type", "date", "start",
+                   "end", "size", "room"]
+
+
+def load_extract_files(spark: SparkSession, folder: str, sep: str, encoding: str) -> DataFrame:
+    """Read the delimited activity extracts in ``folder``; write good and malformed records apart.
+
+    Malformed records keep their text, so that they can be mended and loaded again.
+    """
+    schema = ", ".join(f"`{c}` {'bigint' if c == 'row_id' else 'string'}" for c in EXTRACT_COLUMNS)
+    good, malformed = read_records(spark, folder, schema, sep, encoding)
+    base = job_path(spark, "activity_extract_files", source_tag(folder))
+    write_report(good, base + "/lines")
+    write_report(malformed, base + "/malformed")
+    return spark.read.schema(good.schema).parquet(base + "/lines")
+
+
 def activity_incremental_load(spark, data_dir):
     """Load the activity lines that have arrived since the last run, each exactly once."""
     base = job_path(spark, "activity_incremental_load", source_tag(data_dir))

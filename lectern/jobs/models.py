@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lectern.operators import kpi
 from lectern.plans import models as M
-from lectern.plans.tree import tree_rules
+from lectern.plans.comparison import compare_models
+from lectern.plans.tree import PREDICTORS, fit_rules, predict_rules, tree_rules
 from lectern.session import job_path, source_tag
 from lectern.sources.sinks import write_report
 from lectern.sources.tables import read_table
@@ -27,6 +28,11 @@ def simple_regression(spark, data_dir):
     return M.simple_regression(_chol(spark, data_dir), "chol", "leeftijd")
 
 
+def cholesterol_trend_band(spark, data_dir):
+    """The line of cholesterol on age with the 95% confidence limits of the mean at every age."""
+    return M.trend_band(_chol(spark, data_dir), "chol", "leeftijd")
+
+
 def multiple_regression(spark, data_dir):
     model, _ = M.fit_ols(_chol(spark, data_dir), "chol", M.CHOLESTEROL_DESIGN)
     return M.coefficient_table(spark, model, M.CHOLESTEROL_DESIGN)
@@ -131,3 +137,23 @@ def birth_place_tree(spark, data_dir):
     scored = M.predict_tree(model, split.where(~F.col("is_train")))
     write_report(scored.select("record_id", "home", "predicted"), out + "/predictions")
     return M.confusion_matrix(spark.read.parquet(out + "/predictions"))
+
+
+def birth_tree_scoring(spark, data_dir):
+    """Predicted place of every birth by the pruned tree; other features stand in for unknown parity."""
+    births = _births(spark, data_dir)
+    tree = fit_rules(births)
+    if tree is None:  # nothing to learn from
+        return births.select("record_id", "home", F.lit(None).cast("string").alias("predicted"), F.lit(False).alias("substituted"))
+    return predict_rules(tree, births).select("record_id", "home", "predicted", "substituted")
+
+
+def birth_model_comparison(spark, data_dir):
+    """Score the held-out births with the logistic model and the pruned tree, write both predictions, compare."""
+    split = split_births(spark, data_dir).dropna(subset=list(PREDICTORS))
+    train, test = split.where("is_train"), split.where("NOT is_train")
+    by_tree = predict_rules(fit_rules(train), test).withColumnRenamed("predicted", "tree")
+    scored = M.predict_logistic(M.fit_logistic(train), by_tree).withColumnRenamed("predicted", "logistic")
+    path = job_path(spark, "birth_model_comparison", source_tag(data_dir))
+    write_report(scored.select("record_id", "home", "logistic", "tree"), path)
+    return compare_models(spark.read.parquet(path), ["logistic", "tree"])

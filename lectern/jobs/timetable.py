@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from lectern.operators import kpi
 from lectern.operators.numbering import dense_number
 from lectern.operators.profile import distinct_counts as _distinct_counts
+from lectern.operators.profile import SUMMARIES
+from lectern.operators.profile import growing_distinct_counts as _growing_distinct_counts
 from lectern.operators.profile import table_profile as _table_profile
 from lectern.plans import occupation as O
 from lectern.plans import rooms as R
 from lectern.plans import teachers as TE
 from lectern.plans import timetable as TT
+from lectern.session import job_path, source_tag
 from lectern.sources.tables import read_table
+from lectern.streaming.batches import BatchTable
 
 
 def _activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,3 +227,9 @@ def dense_row_number(spark, data_dir):
     lines = _activities(spark, data_dir).select("row_id", "loaded_at")
     return dense_number(lines, ["loaded_at", "row_id"], "seq").select("row_id", "seq")
 
+
+
+def growing_distinct_counts(spark, data_dir):
+    """Distinct activities, keys and rooms up to each extract; reads only extracts that are new."""
+    path = job_path(spark, "growing_distinct_counts", source_tag(data_dir))
+    return _growing_distinct_counts(_activities(spark, data_dir), BatchTable(spark, path, SUMMARIES))

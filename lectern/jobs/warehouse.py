@@ -13,6 +13,7 @@ from lectern.plans import warehouse as W
 from lectern.session import job_path, release, reuse, source_tag
 from lectern.sources.sinks import WarehouseTarget, list_tables, publish_tables, read_back, write_report
 from lectern.sources.tables import read_table
+from lectern.streaming.batches import BatchTable
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,20 @@ def superstore_star_load(spark, data_dir):
     return load_superstore(spark, data_dir)
 
 
+REFRESHED = {
+    "product": "product_id bigint, product_name string, product_category string, product_sub_category string",
+    "customer": "customer_id bigint, customer_name string, province string, region string, customer_segment string",
+    "sales": "row_id bigint, order_date date, sales double, product_id bigint, customer_id bigint",
+}
+
+
+def superstore_star_refresh(spark, data_dir):
+    """Load the months of order lines that the growing star lacks; ids once given stay."""
+    base = job_path(spark, "superstore_star_refresh", source_tag(data_dir))
+    tables = {name: BatchTable(spark, f"{base}/{name}", schema) for name, schema in REFRESHED.items()}
+    return W.refresh_star(_lines(spark, data_dir), tables)
+
+
 def load_sales(spark: SparkSession, data_dir: str,
                target: WarehouseTarget | None = None) -> DataFrame:
     """Publish the flat sales star; returns the published sales fact."""

@@ -116,3 +116,29 @@ SELECT row_id, order_id, CAST(try_strptime(order_date, '%d-%m-%Y') AS DATE) AS o
 FROM fact"""
 
 SALES_STAR_LOAD = "WITH " + _SALES_STAR + " SELECT * FROM sfact"
+
+SUPERSTORE_STAR_REFRESH = """
+WITH l AS (
+  SELECT *, CAST(try_strptime(order_date, '%d-%m-%Y') AS DATE) AS d,
+         coalesce(strftime(try_strptime(order_date, '%d-%m-%Y'), '%Y-%m'), 'undated') AS batch
+  FROM superstore_lines
+),
+p AS (
+  SELECT row_number() OVER (ORDER BY batch, product_name NULLS LAST, product_category NULLS LAST,
+                            product_sub_category NULLS LAST) AS product_id, *
+  FROM (SELECT product_name, product_category, product_sub_category, min(batch) AS batch
+        FROM l GROUP BY ALL)
+),
+c AS (
+  SELECT row_number() OVER (ORDER BY batch, customer_name NULLS LAST, province NULLS LAST,
+                            region NULLS LAST, customer_segment NULLS LAST) AS customer_id, *
+  FROM (SELECT customer_name, province, region, customer_segment, min(batch) AS batch
+        FROM l GROUP BY ALL)
+)
+SELECT l.row_id, l.d AS order_date, l.sales, p.product_id, c.customer_id
+FROM l
+JOIN p ON l.product_name IS NOT DISTINCT FROM p.product_name
+      AND l.product_category IS NOT DISTINCT FROM p.product_category
+      AND l.product_sub_category IS NOT DISTINCT FROM p.product_sub_category
+JOIN c ON l.customer_name IS NOT DISTINCT FROM c.customer_name AND l.province IS NOT DISTINCT FROM c.province
+      AND l.region IS NOT DISTINCT FROM c.region AND l.customer_segment IS NOT DISTINCT FROM c.customer_segment"""

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.streaming.batches import BatchTable
+
 from lectern.operators.relational import count_distinct_with_null
 
 
@@ -37,3 +39,27 @@ def distinct_counts(df: DataFrame, by: str, columns: Sequence[str],
     """Per ``by`` group, distinct values of each column (null counts as one)."""
     return df.groupBy(by).agg(*[count_distinct_with_null(F.col(c)).alias(n)
                                 for c, n in zip(columns, names)])
+
+
+SUMMARIES = "extract string, name binary, hostkey binary, room binary"
+_SKETCH_BITS = 14  # 16,384 registers: a standard error under 1%
+
+
+def growing_distinct_counts(lines: DataFrame, summaries: BatchTable) -> DataFrame:
+    """Estimated distinct values of name, hostkey and room in each extract and all before it.
+
+    A sketch per extract is stored in ``summaries``; extracts that have one are not read again,
+    so a new extract costs one pass over its own lines. Nulls are not counted, and a null
+    ``extract`` is left out. Extracts are ordered by name.
+    """
+    columns = ["name", "hostkey", "room"]
+    arrived = [r["extract"] for r in lines.where("extract IS NOT NULL").select("extract").distinct().collect()]
+    new = sorted(set(arrived) - summaries.labels())
+    if new:
+        summaries.append(lines.where(F.col("extract").isin(new)).groupBy("extract").agg(
+            *[F.hll_sketch_agg(c, _SKETCH_BITS).alias(c) for c in columns]), new)
+    # A few rows: one per extract, each joined with those before it.
+    stored = summaries.read()
+    earlier = stored.select(F.col("extract").alias("_until"), *columns)
+    return (stored.select("extract").join(earlier, F.col("_until") <= F.col("extract")).groupBy("extract")
+            .agg(*[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(f"n_{c}s") for c in columns]))

@@ -18,6 +18,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.distributions import student_t_quantile
+
 INTERCEPT = "(Intercept)"
 
 # Birth records: the label text of a home birth, and the label levels.
@@ -81,6 +83,25 @@ def simple_regression(df: DataFrame, y: str, x: str) -> DataFrame:
                   F.regr_r2(F.col(y), F.col(x)).alias("r2"))
 
 
+def trend_band(df: DataFrame, y: str, x: str, level: float = 0.95) -> DataFrame:
+    """The least-squares line of ``y`` on ``x`` and the confidence limits of its mean.
+
+    One row per distinct ``x``: its rows, the line's value and the limits. Rows without both
+    values are left out. With under 3 rows there are no limits, with one ``x`` no line.
+    """
+    rows = df.dropna(subset=[y, x])
+    sums = {"n": F.count(F.lit(1)), "mean": F.avg(x), "intercept": F.regr_intercept(y, x), "slope": F.regr_slope(y, x),
+            "sxx": F.regr_sxx(y, x), "rest": F.regr_syy(y, x) - F.regr_sxy(y, x) ** 2 / F.nullif(F.regr_sxx(y, x), F.lit(0.0))}
+    line = rows.agg(*[c.alias(name) for name, c in sums.items()]).first()
+    fit = F.lit(line.intercept) + F.lit(line.slope) * F.col(x)
+    width = F.lit(None).cast("double")
+    if line.n > 2 and line.rest is not None:
+        spread = student_t_quantile((1 + level) / 2, line.n - 2) * math.sqrt(max(line.rest, 0.0) / (line.n - 2))
+        width = spread * F.sqrt(1 / F.lit(line.n) + (F.col(x) - line["mean"]) ** 2 / line.sxx)
+    return rows.groupBy(x).agg(F.count(F.lit(1)).alias("n_records")).select(
+        x, "n_records", fit.cast("double").alias("fit"), (fit - width).cast("double").alias("lower"), (fit + width).cast("double").alias("upper"))
+
+
 def fit_ols(df: DataFrame, y: str, design: Design):
     """Ordinary least squares via the normal equations (one distributed pass)."""
     rows = design.features(design.complete(df.where(F.col(y).isNotNull())))

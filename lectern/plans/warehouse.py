@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lectern.functions import text as X
 from lectern.operators.kpi import pct
-from lectern.operators.numbering import dense_dimension
+from lectern.operators.numbering import dense_dimension, dense_number
 from lectern.operators.relational import null_safe_full_join
+from lectern.streaming.batches import BatchTable
 
 PRODUCT_ATTRS = ["product_name", "product_category", "product_sub_category"]
 CUSTOMER_ATTRS = ["customer_name", "province", "region", "customer_segment"]
@@ -123,6 +124,51 @@ def superstore_star(lines: DataFrame, returns: DataFrame,
             "sales": sales}
 
 
+UNDATED = "undated"  # sorts after every month
+REFRESHED_DIMENSIONS = {"product": (PRODUCT_ATTRS, "product_id"), "customer": (CUSTOMER_ATTRS, "customer_id")}
+
+
+def month_label() -> Column:
+    """The batch that an order line belongs to: its calendar month, or ``UNDATED``."""
+    return F.coalesce(F.date_format(F.try_to_date("order_date", DAY_FIRST), "yyyy-MM"), F.lit(UNDATED))
+
+
+def add_new_members(table: BatchTable, lines: DataFrame, labels: list[str], attrs: Sequence[str], id_col: str) -> DataFrame:
+    """Give ids to the dimension members that first appear in the batches ``labels``; returns the dimension.
+
+    ``lines`` has the batch of each line in ``_batch``. New ids follow on the highest one, in
+    the order of the batches and of ``attrs`` within one, so they do not depend on how many
+    batches are loaded at once. Members that have an id keep it.
+    """
+    known = table.read()
+    todo = sorted(set(labels) - table.labels())
+    if not todo:
+        return known
+    seen = [F.col(a).eqNullSafe(F.col(f"_known_{a}")) for a in attrs]
+    new = (lines.where(F.col("_batch").isin(todo)).groupBy(*attrs).agg(F.min("_batch").alias("_batch"))
+           .join(known.select(*[F.col(a).alias(f"_known_{a}") for a in attrs]), seen, "left_anti"))
+    highest = known.agg(F.max(id_col)).first()[0] or 0
+    numbered = dense_number(new, ["_batch", *attrs], id_col).withColumn(id_col, F.col(id_col) + highest)
+    table.append(numbered, todo)
+    return table.read()
+
+
+def refresh_star(lines: DataFrame, tables: dict[str, BatchTable]) -> DataFrame:
+    """Load the months of order lines that ``tables`` (product, customer, sales) lack; returns the fact.
+
+    Each table records the months it holds. A load that stops between two tables is
+    completed by the next one, and loading a month again changes nothing.
+    """
+    dated = lines.withColumn("_batch", month_label())
+    labels = [r["_batch"] for r in dated.select("_batch").distinct().collect()]
+    dims = {name: add_new_members(tables[name], dated, labels, *keys) for name, keys in REFRESHED_DIMENSIONS.items()}
+    todo = sorted(set(labels) - tables["sales"].labels())
+    if todo:
+        new = dated.where(F.col("_batch").isin(todo)).withColumn("order_date", F.try_to_date("order_date", DAY_FIRST))
+        tables["sales"].append(build_fact(new, dims["product"], dims["customer"]), todo)
+    return tables["sales"].read()
+
+
 SALES_DIMENSIONS = {
     "product": (["product_name", "product_category"], "productid"),
     "customer": (["customer_name", "customer_country"], "customerid"),
