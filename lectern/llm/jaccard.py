@@ -1,26 +1,27 @@
 """Exact similarity join of documents on their sets of word shingles.
 
-All shingles have one global order: rare ones by hash, then the frequent ones. The rare
-part is cut into fragments, the same for all documents of about one size, and each
-fragment of a set gets a signature. Sets that are similar enough differ in fewer places
-than there are fragments, so they agree in one whole fragment at least: no link is lost,
-and a passage that many documents share makes no candidates. A set with too few rare
-shingles to rely on also gets signatures of all its shingles. The candidates' overlaps
-are counted fragment by fragment and summed per pair.
-
-Equal sets are one node. Of the documents that share a signature, all are first compared
-with the smallest; only those that this leaves in different components are compared with
-each other. A large group of near copies therefore costs as many pairs as it has members.
+All shingles have one global order, which is cut into fragments. A task gets one fragment of
+every set and counts in how many sets each shingle occurs. Most occur in one only and can
+never be shared, so they are dropped there; a set is from then on its size and its few
+shared shingles, the rarest first. Two sets that are similar enough share one of their
+first shingles in that order, which makes the candidates. Their partial overlaps are
+counted fragment by fragment and summed per pair.
+
+Equal sets are one node, and of the sets that meet at a shingle all are first compared with
+the cleanest, which has the fewest shingles of its own. A large group of near copies hangs
+together through it. Sets that it leaves out are only compared further if their shared
+shingles are many enough to reach the similarity with a set of some size that is present.
+So the pairs grow with the members of a group, not with their square.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.components import connected_components
@@ -29,9 +30,12 @@ from lectern.llm.text import mix, word_hashes
 
 SHINGLE_WORDS = 4
 SIMILARITY = (85, 100)  # intersection over union, as a fraction of whole numbers
+TEXTS_PER_PACK = 1_000  # texts whose shingles are dealt out together
+FRAGMENT_SHINGLES = 2_000_000  # shingles of one fragment, about: what a task holds in memory
+MOST_FRAGMENTS = 8_192
 COUNT_FRAGMENTS = 8  # fragments in which overlaps are counted
-_GROWTH = 1.6  # ratio of the set sizes at which the number of fragments changes
-_COUNTER_BITS = 20  # shingles are counted in this many hashed counters (as a power of two)
+_HASH_BYTES = 6  # of a shingle's hash that are kept
+_MOST_COUNTED = (1 << 15) - 1
 
 
 def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -53,129 +57,158 @@ def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterato
             yield mix(np.sum(few * factors[:len(few)], dtype=np.uint64, keepdims=True) + np.uint64(len(few)))[:len(few)]
 
 
-def _most_differences(size: int, similarity: tuple[int, int]) -> int:
-    """Largest symmetric difference of two linked sets of at most ``size`` elements."""
-    part, whole = similarity
-    return 2 * size * (whole - part) // (whole + part)
+def _packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_PER_PACK):
+            yield batch.iloc[start:start + TEXTS_PER_PACK]
 
 
-@cache
-def _fragments(size: int, similarity: tuple[int, int]) -> tuple[int, int]:
-    """Number of fragments for pairs whose larger set has ``size`` elements, and how many of
-    these may be empty in both sets while another one still agrees.
+def _set_id(elements: np.ndarray) -> np.uint64:
+    """Equal for equal sets."""
+    return np.sum(mix(elements), dtype=np.uint64)
 
-    Sets that may differ more are cut into more fragments, of which more are empty.
-    """
-    part, whole = similarity
-    bound = (whole + part - 1) // max(2 * (whole - part), 1)  # up to here only equal sets are linked
-    while bound < size:
-        bound = int(bound * _GROWTH) + 1
-    differences = _most_differences(bound, similarity)
-    spare = -(-differences // 5) if part * 100 >= whole * 85 else differences
-    return differences + 1 + spare, spare
-
-
-def _of_fragments(elements: np.ndarray, size: int, salt: int,
-                  similarity: tuple[int, int]) -> tuple[np.ndarray, bool]:
-    """Signatures of the fragments of ``elements``, for pairs whose larger set has ``size``
-    elements, and whether few enough fragments are empty to rely on the others."""
-    count, spare = _fragments(size, similarity)
-    if count == 1:  # only equal sets are linked
-        return np.zeros(0, np.uint64), True
-    names = mix(np.arange(count, dtype=np.uint64) + np.uint64((2 * count + salt) << 32))
-    fragment = ((elements >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-    starts = np.flatnonzero(np.diff(fragment, prepend=np.uint64(2**63)))
-    found = mix(np.add.reduceat(mix(elements), starts) ^ names[fragment[starts]]) if len(starts) else names[:0]
-    if count - len(starts) <= spare:
-        return found, True
-    return (np.concatenate([found, np.delete(names, fragment[starts])]) if salt else found), False
-
-
-def signatures(elements: np.ndarray, frequent: np.ndarray,
-               similarity: tuple[int, int] = SIMILARITY) -> np.ndarray:
-    """All signatures of one set. ``frequent`` marks the counters of frequent shingles."""
-    part, whole = similarity
-    sizes = [len(elements)]  # of the larger set of a pair, close enough to miss no number of fragments
-    while sizes[-1] * _GROWTH < len(elements) * whole // part:
-        sizes.append(int(sizes[-1] * _GROWTH) + 1)
-    sizes.append(len(elements) * whole // part)
-    rare = elements[~frequent[elements >> np.uint64(64 - _COUNTER_BITS)]]
-    found = []
-    for size in {_fragments(n, similarity): n for n in sizes}.values():
-        of_rare, enough = _of_fragments(rare, size, 0, similarity)
-        found.append(of_rare)
-        if not enough:
-            found.append(_of_fragments(elements, size, 1, similarity)[0])
-    return np.concatenate(found)
-
-
-def _count_frequent(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+
+def _describe(texts: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every document."""
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _packs(batches):
+            found = [(len(s), _set_id(s)) for s in shingle_sets(list(part["text"]), words)]
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_shingles": [n for n, _ in found],
+                                "set_id": np.array([i for _, i in found], np.uint64).view(np.int64)})
+    return texts.mapInPandas(rows, "doc_id bigint, n_shingles bigint, set_id bigint")
+
+
+def _deal(batches: Iterator[pd.DataFrame], words: int, fragments: int) -> Iterator[pd.DataFrame]:
+    """One row per fragment and pack of texts: the set ids with how many shingles each has there, and the shingles."""
+    for part in _packs(batches):
+        sets = list(shingle_sets(list(part["text"]), words))
+        elements = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        names = np.array([_set_id(s) for s in sets], np.uint64)
+        fragment = (((elements >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(fragment, kind="stable")  # keeps the shingles of a set together
+        cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
+        rows = []
+        for k in np.flatnonzero(np.diff(cuts)):
+            chosen = order[cuts[k]:cuts[k + 1]]
+            starts = np.flatnonzero(np.diff(owners[chosen], prepend=-1))
+            low = np.ascontiguousarray(elements[chosen]).view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
+            rows.append((int(k), names[owners[chosen][starts]].tobytes(),
+                         np.diff(starts, append=len(chosen)).astype(np.uint32).tobytes(), low.tobytes()))
+        yield pd.DataFrame(rows, columns=["fragment", "sets", "counts", "shingles"])
+
+
+def _shared_in(rows: list[tuple[bytes, bytes, bytes]]) -> pd.DataFrame:
+    """The shingles of one fragment that several sets have, per set, with how many have them."""
+    counts = np.concatenate([np.frombuffer(c, np.uint32) for _, c, _ in rows])
+    owners = np.repeat(np.concatenate([np.frombuffer(s, np.int64) for s, _, _ in rows]), counts)
+    packed = np.frombuffer(b"".join(e for _, _, e in rows), np.uint8).reshape(-1, _HASH_BYTES)
+    elements = np.zeros((len(packed), 8), np.uint8)
+    elements[:, :_HASH_BYTES] = packed
+    elements = elements.view(np.int64).ravel()
+    order = np.lexsort((owners, elements))
+    elements, owners = elements[order], owners[order]
+    fresh = np.diff(elements, prepend=-1) != 0
+    once = fresh | (np.diff(owners, prepend=owners[:1]) != 0)  # copies have the same set id
+    elements, owners, fresh = elements[once], owners[once], fresh[once]
+    starts = np.flatnonzero(fresh)
+    held = np.diff(starts, append=len(elements))
+    entries = np.minimum(np.repeat(held, held), _MOST_COUNTED) << (8 * _HASH_BYTES) | elements
+    shared = np.repeat(held, held) > 1
+    entries, owners = entries[shared], owners[shared]
+    order = np.argsort(owners, kind="stable")
+    owners, starts = np.unique(owners[order], return_index=True)
+    return pd.DataFrame({"set_id": owners, "entries": np.split(entries[order], starts[1:]) if len(owners) else []})
+
+
+def _count_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shared shingles of each fragment; its rows come one after another."""
+    at, rows = None, []
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            sets = [*shingle_sets(list(batch["text"].iloc[start:start + 500]), words), np.zeros(0, np.uint64)]
-            counts += np.bincount(np.concatenate(sets) >> np.uint64(64 - _COUNTER_BITS), minlength=len(counts))
-    yield pd.DataFrame({"counter": np.flatnonzero(counts > 4 * counts.mean() + 16)})
+        for fragment, *row in zip(*(batch[c] for c in ("fragment", "sets", "counts", "shingles"))):
+            if fragment != at and rows:
+                yield _shared_in(rows)
+                rows = []
+            at = fragment
+            rows.append(row)
+    if rows:
+        yield _shared_in(rows)
 
 
-def frequent_counters(texts: DataFrame, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Marks the counters that stand out in any partition of ``texts``.
+def shared_shingles(texts: DataFrame, n_shingles: int, words: int) -> DataFrame:
+    """``set_id`` and ``entries`` of every set that shares shingles with another one.
 
-    They only decide the order of shingles, so any choice gives the same links.
+    An entry is a shingle, preceded by the number of sets that have it; so entries sort from
+    the rarest on, alike for all sets. ``n_shingles`` is the number in all ``texts``.
     """
-    found = texts.select("text").mapInPandas(
-        lambda batches: _count_frequent(batches, words), "counter bigint").distinct().toPandas()
-    marks = np.zeros(1 << _COUNTER_BITS, bool)
-    marks[found["counter"].to_numpy(np.int64)] = True
-    return marks
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = min(max(n_shingles // FRAGMENT_SHINGLES + 1, tasks), MOST_FRAGMENTS)
+    dealt = texts.mapInPandas(lambda batches: _deal(batches, words, fragments),
+                              "fragment int, sets binary, counts binary, shingles binary")
+    found = (dealt.repartitionById(min(tasks, fragments), F.col("fragment") % min(tasks, fragments)).sortWithinPartitions("fragment")
+             .mapInPandas(_count_fragments, "set_id bigint, entries array<bigint>"))
+    return found.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
 
 
-def _describe(texts: DataFrame, frequent: np.ndarray, words: int, similarity: tuple[int, int]) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets) and ``signatures``."""
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start:start + 500]
-                sets = list(shingle_sets(list(part["text"]), words))
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "n_shingles": [len(s) for s in sets],
-                    "set_id": np.array([np.sum(mix(s), dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                    "signatures": [signatures(s, frequent, similarity).view(np.int64) for s in sets]})
-    return texts.mapInPandas(rows, "doc_id bigint, n_shingles bigint, set_id bigint, signatures array<bigint>")
-
-
-def _cut(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
-    """The shingle sets of some documents, one row per fragment of the global order."""
-    for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.iloc[start:start + 500]
-            rows = [(node, k, piece.view(np.int64))
-                    for node, s in zip(part["node"], shingle_sets(list(part["text"]), words))
-                    for k, piece in enumerate(np.split(s, np.searchsorted(
-                        s, np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // COUNT_FRAGMENTS))))
-                    if len(piece)]
-            yield pd.DataFrame(rows, columns=["node", "fragment", "hashes"])
-
-
-def _linked(pairs: DataFrame, texts: DataFrame, sizes: DataFrame, words: int,
-            similarity: tuple[int, int]) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose similarity reaches the threshold."""
+def _may_link(n: Column, m: Column, shared: Column, similarity: tuple[int, int]) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with at most ``shared`` in common can be linked."""
     part, whole = similarity
-    n = F.col("n_shingles")
-    sized = (pairs.join(sizes.select(F.col("node").alias("a"), n.alias("n_a")), "a")
-             .join(sizes.select(F.col("node").alias("b"), n.alias("n_b")), "b")
-             .filter(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * part))
-    sized = keep(sized, "pairs")
-    wanted = keep(sized.select(F.col("a").alias("node")).union(sized.select("b")).distinct(), "wanted")
-    cut = keep(texts.join(small(wanted), "node").mapInPandas(
-        lambda batches: _cut(batches, words), "node bigint, fragment int, hashes array<bigint>"), "fragments")
-    ones = cut.select(F.col("node").alias("a"), "fragment", F.col("hashes").alias("of_a"))
-    others = cut.select(F.col("node").alias("b"), "fragment", F.col("hashes").alias("of_b"))
-    overlaps = (sized.join(ones, "a").join(others, ["b", "fragment"])
-                .groupBy("a", "b", "n_a", "n_b")
+    return ((shared * (part + whole) >= (n + m) * part) & (n * whole >= m * part) & (m * whole >= n * part))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of set ids whose similarity reaches the threshold."""
+    pairs = keep(pairs, "pairs")
+    wanted = keep(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "wanted")
+    fragment = lambda k: F.filter("entries", lambda e: F.shiftright(e, 8 * _HASH_BYTES - 3).bitwiseAND(COUNT_FRAGMENTS - 1) == k)
+    cut = keep(sets.join(small(wanted), "set_id").select("set_id", "n", F.posexplode(F.array(*map(fragment, range(COUNT_FRAGMENTS))))
+                                                         .alias("fragment", "hashes")), "fragments")
+    one, other = (cut.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), "fragment", F.col("hashes").alias(f"of_{x}"))
+                  for x in "ab")
+    overlaps = (pairs.join(one, "a").join(other, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b")
                 .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common")))
-    return keep(overlaps.filter(F.col("common") * whole >= (F.col("n_a") + F.col("n_b") - F.col("common")) * part)
-                .select("a", "b"), "linked")
+    return keep(overlaps.filter(_may_link(F.col("n_a"), F.col("n_b"), F.col("common"), similarity)).select("a", "b"), "linked")
+
+
+def linked_sets(sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Links (``a``, ``b``) that connect the same sets as all links do.
+
+    ``sets`` has ``set_id``, ``n`` (its size) and ``entries`` (its shared shingles).
+    """
+    part, whole = similarity
+    # A set is found by its first shingles, one more than it may lack of any set that it is linked
+    # with. Those that no other set has come first and need no entry. Sets of very different sizes
+    # are kept apart: linked ones are in the same class of sizes or in neighbouring ones.
+    first = F.col("n") - F.ceil(F.col("n") * part / whole) + 1 - (F.col("n") - F.size("entries"))
+    size_class = F.floor(F.log("n") * ((1 - 1e-9) / math.log(whole / part)))
+    # At the first shingle that two sets share, they can only share those from there on.
+    marks = keep(sets.select("set_id", "n", F.size("entries").alias("shared"), size_class.alias("class"),
+                             F.posexplode(F.slice("entries", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("place", "entry"))
+                 .select("set_id", "n", (F.col("shared") - F.col("place")).alias("shared"), "entry",
+                         F.explode(F.array("class", F.col("class") + 1)).alias("class")), "marks")
+    key = ["entry", "class"]
+    cleanest = F.struct((F.col("shared") - F.col("n")).alias("own"), "shared", "set_id")
+    hubs = keep(marks.groupBy(key).agg(F.max(cleanest).alias("hub"), F.count(F.lit(1)).alias("sets"))
+                .filter("sets > 1").select(*key, F.col("hub.set_id").alias("hub")), "hubs")
+    met = keep(marks.join(small(hubs), key), "met")
+    to_hub = _linked(met.filter("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(),
+                     sets, similarity)
+
+    groups = small(keep(connected_components(to_hub, "a", "b"), "groups"))
+    of_hub = groups.select(F.col("node").alias("hub"), F.col("component").alias("of_hub"))
+    placed = keep(met.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").join(of_hub, "hub", "left")
+                  .select(*key, "set_id", "n", "shared", F.coalesce("component", "set_id").alias("component"),
+                          F.coalesce("of_hub", "hub").alias("of_hub")), "placed")
+    outside = placed.filter("component != of_hub")
+    present = placed.groupBy(*key, F.col("n").alias("m")).agg(F.max("shared").alias("most"))
+    left = keep(outside.join(present, key).filter(
+        _may_link(F.col("n"), F.col("m"), F.least("shared", "most"), similarity)).drop("most", "of_hub"), "left")
+    others = placed.select(*key, F.col("n").alias("m"), F.col("set_id").alias("other"), F.col("shared").alias("of_other"),
+                           F.col("component").alias("elsewhere"))
+    across = (left.join(others, [*key, "m"]).filter("component != elsewhere")
+              .filter(_may_link(F.col("n"), F.col("m"), F.least("shared", "of_other"), similarity))
+              .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
+    return to_hub.union(_linked(across, sets, similarity))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
@@ -185,38 +218,27 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents are linked if their sets of shingles of ``words`` words have at least the
     ``similarity`` (intersection over union), a fraction of whole numbers above 0.
     ``component_id`` is the smallest id that links reach; ids are whole numbers. A null
-    text, or one without words, has no shingles and is linked with nothing.
+    text, or one without words, has no shingles and is linked with nothing. Repeated rows
+    are kept and change no link.
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    described = keep(_describe(texts, frequent_counters(texts, words), words, similarity), "shingles")
-    filled = described.filter("n_shingles > 0")
-    equal = keep(filled.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node")), "sets")
-
-    marks = (filled.join(small(equal.select("node")), F.col("doc_id") == F.col("node"))
-             .select("node", F.explode("signatures").alias("signature")))
-    hubs = keep(marks.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                .filter("hub != last").select("signature", "hub"), "hubs")
-    shared = keep(marks.join(small(hubs), "signature"), "shared")
-
-    nodes = texts.withColumnRenamed("doc_id", "node")
-    to_hub = _linked(shared.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(),
-                     nodes, equal, words, similarity)
-    groups = connected_components(to_hub, "a", "b")
-
-    placed = keep(shared.filter("node != hub").join(small(groups), "node", "left")
-                  .select("signature", "node", F.coalesce("component", "node").alias("component")), "placed")
-    left = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .filter("low != high").select("signature"))
-    open_marks = keep(placed.join(left, "signature"), "open")
-    across = (open_marks.alias("x").join(open_marks.alias("y"), "signature")
-              .filter("x.component < y.component")
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    groups = connected_components(to_hub.union(_linked(across, nodes, equal, words, similarity)), "a", "b")
-
-    of_set = equal.join(small(groups), "node", "left").select(
-        "set_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-    return (described.drop("signatures").join(of_set, ["set_id", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    described = keep(_describe(texts, words), "described")
+    same = keep(described.filter("n_shingles > 0").groupBy("set_id")
+                .agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("first_id")), "same")
+    if similarity[0] < similarity[1]:
+        total = described.agg(F.sum("n_shingles")).first()[0] or 0
+        sets = keep(shared_shingles(texts, total, words).join(same, "set_id").select("set_id", "n", "entries"), "sets")
+        # From set ids to the smallest document of each component.
+        groups = connected_components(linked_sets(sets, similarity), "a", "b").withColumnRenamed("node", "set_id")
+        placed = same.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        same = placed.join(lowest, "component").select("set_id", "component_id")
+    else:
+        same = same.select("set_id", F.col("first_id").alias("component_id"))
+    # An empty set has no entry in ``same``, and a document with it is its own component.
+    return (described.join(small(keep(same, "components")), "set_id", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

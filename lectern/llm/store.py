@@ -35,3 +35,12 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     A larger one is returned as it is, and Spark shuffles both sides of its joins.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def read_in_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Python tasks of this session hold at most ``rows`` texts at a time."""
+    if int(spark.conf.get(BATCH_ROWS)) > rows:
+        spark.conf.set(BATCH_ROWS, rows)
