@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm import jaccard, language, mixing, pieces, quality
-from lectern.llm.store import keep, small
+from lectern.llm.store import keep, read_in_small_batches, small
 
 LEAST_LANGUAGE_SCORE = 0.25
 JUDGED_CHARS = 200  # shorter texts are too short to tell that they are in no known language
@@ -26,6 +26,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and longer texts in no learned language; fill missing ``lang``."""
+    read_in_small_batches(spark)
     profiles = language.learn_profiles(docs)
     found = language.identify(docs.withColumnsRenamed({"score": "_score"}), profiles)
     unlike_any = (F.col("score") < LEAST_LANGUAGE_SCORE) & (F.length("text") >= JUDGED_CHARS)
