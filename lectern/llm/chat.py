@@ -60,21 +60,18 @@ def render(messages: DataFrame) -> DataFrame:
     """
     role = F.replace(F.replace(escape(F.col("role")), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
     head = F.concat(F.lit(START), role, F.lit("\n"))
-    turn = F.struct("seq", "message_id", head.alias("head"), escape(F.col("text")).alias("body"),
-                    (F.col("role") == "assistant").alias("loss"))
-    turns = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     tail = f"{END}\n"
-    lengths = F.transform("turns", lambda t: F.length(t.head) + F.length(t.body) + len(tail))
-    # Starts of the turns: running sums of the lengths.
-    starts = F.aggregate(lengths, F.array(F.lit(1)),
-                         lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
-    spans = F.transform("turns", lambda t, i: F.struct(
-        (F.get(F.col("_starts"), i) + F.length(t.head)).alias("start"), F.length(t.body).alias("length"), t.loss.alias("loss")))
-    return (turns.withColumn("_starts", starts)
-            .select("conv_id",
-                    F.array_join(F.transform("turns", lambda t: F.concat(t.head, t.body, F.lit(tail))), "").alias("formatted"),
-                    F.transform(F.filter(spans, lambda s: s.loss),
-                                lambda s: F.struct(s.start.alias("start"), s.length.alias("length"))).alias("loss_spans")))
+    # Where a text ends: a running sum over the turns, each of which is measured once.
+    order = Window.partitionBy("conv_id").orderBy("seq", "message_id").rowsBetween(Window.unboundedPreceding, 0)
+    measured = (messages.select("conv_id", "seq", "message_id", head.alias("head"), escape(F.col("text")).alias("body"),
+                                (F.col("role") == "assistant").alias("loss"))
+                .withColumn("length", F.length("body"))
+                .withColumn("end", F.sum(F.length("head") + F.col("length") + len(tail)).over(order) - len(tail)))
+    turns = F.sort_array(F.collect_list(F.struct("seq", "message_id", "head", "body", "loss", "length", "end")))
+    return measured.groupBy("conv_id").agg(turns.alias("turns")).select(
+        "conv_id", F.array_join(F.transform("turns", lambda t: F.concat(t.head, t.body, F.lit(tail))), "").alias("formatted"),
+        F.transform(F.filter("turns", lambda t: t.loss), lambda t: F.struct(
+            (t.end - t.length + 1).cast("int").alias("start"), t.length.alias("length"))).alias("loss_spans"))
 
 
 def parse(formatted: Column) -> Column:
@@ -89,7 +86,11 @@ def parse(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped and joined."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substr(formatted, s.start, s.length))), "")
+    # Four bytes a character, so that a span is found without reading what comes before it. The
+    # array of one element keeps the encoded text from being made again for every span.
+    cut = lambda wide, s: F.decode(F.substr(wide, (s.start - 1) * 4 + 1, s.length * 4), "UTF-32")
+    texts = F.transform(F.array(F.encode(formatted, "UTF-32")), lambda wide: F.transform(spans, lambda s: unescape(cut(wide, s))))
+    return F.array_join(F.flatten(texts), "")
 
 
 def messages_as_events(messages: DataFrame) -> DataFrame:

@@ -179,21 +179,27 @@ def _parts(blocks: list[tuple[_Element, str, float]]) -> tuple[list[_Part], list
     return elements, leaves
 
 
+def _in_article(part: _Part | None) -> bool:
+    while part and part.tag not in ("article", "main"):
+        part = part.parent
+    return part is not None
+
+
 def _keep_around(core: _Part) -> None:
     """Mark ``core`` and the article text beside it and beside the elements around it."""
     bound = core
     while bound and bound.tag not in ("article", "main"):
         bound = bound.parent
     core.kept, here, kept_chars = True, core, core.chars
-    while here.parent:
+    while here.parent and here is not bound:  # what stands beside an article is not part of it
         for part in here.parent.parts:
             few_links = part.link_chars < MOST_LINKS * part.chars
             running = bound or 2 * part.running_chars > part.chars
             if part is not here and (part.points >= max(2.0, core.points / 5)
-                                     or here is not bound and few_links and running):
+                                     or few_links and running):
                 part.kept = True
                 kept_chars += part.chars
-        if here is bound or here.parent.tag in ("body", "html") or not bound and kept_chars < 0.8 * here.parent.chars:
+        if here.parent.tag in ("body", "html") or not bound and kept_chars < 0.8 * here.parent.chars:
             break
         here = here.parent
 
@@ -218,7 +224,9 @@ def main_text(html: str | None) -> str:
             if not around.parent:
                 break
             around = around.parent
-    core = max(scored.values(), key=lambda e: e.points, default=None)
+    # A marked article holds the text, however long the replies beside it are.
+    marked = [e for e in scored.values() if e.points > 0 and _in_article(e)]
+    core = max(marked or scored.values(), key=lambda e: e.points, default=None)
     if not core or core.points <= 0:
         return ""
     _keep_around(core)

@@ -78,61 +78,80 @@ def _describe(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInPandas(rows, "doc_id bigint, n_shingles bigint, set_id bigint")
 
 
-def _deal(batches: Iterator[pd.DataFrame], words: int, fragments: int) -> Iterator[pd.DataFrame]:
-    """One row per fragment and pack of texts: the set ids with how many shingles each has there, and the shingles."""
-    for part in _packs(batches):
-        sets = list(shingle_sets(list(part["text"]), words))
-        elements = np.concatenate([*sets, np.zeros(0, np.uint64)])
-        owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        names = np.array([_set_id(s) for s in sets], np.uint64)
-        fragment = (((elements >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(fragment, kind="stable")  # keeps the shingles of a set together
-        cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
-        rows = []
-        for k in np.flatnonzero(np.diff(cuts)):
-            chosen = order[cuts[k]:cuts[k + 1]]
-            starts = np.flatnonzero(np.diff(owners[chosen], prepend=-1))
-            low = np.ascontiguousarray(elements[chosen]).view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
-            rows.append((int(k), names[owners[chosen][starts]].tobytes(),
-                         np.diff(starts, append=len(chosen)).astype(np.uint32).tobytes(), low.tobytes()))
-        yield pd.DataFrame(rows, columns=["fragment", "sets", "counts", "shingles"])
-
-
-def _shared_in(rows: list[tuple[bytes, bytes, bytes]]) -> pd.DataFrame:
-    """The shingles of one fragment that several sets have, per set, with how many have them."""
+_PACKED = "part int, sets binary, counts binary, items binary"
+
+
+def _pack(part: np.ndarray, owners: np.ndarray, items: np.ndarray, n_bytes: int) -> pd.DataFrame:
+    """One row per ``part``: the ids of its sets, how many items each has, and the items, cut to ``n_bytes``.
+
+    The items of a set in a part must stand together.
+    """
+    order = np.argsort(part, kind="stable")
+    part, owners, items = part[order], owners[order], items[order]
+    cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+    rows = []
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        firsts = np.flatnonzero(np.diff(owners[start:end]) != 0) + 1
+        firsts = np.concatenate([[0], firsts])
+        rows.append((int(part[start]), owners[start:end][firsts].tobytes(), np.diff(firsts, append=end - start).astype(np.uint32).tobytes(),
+                     np.ascontiguousarray(items[start:end]).view(np.uint8).reshape(-1, 8)[:, :n_bytes].tobytes()))
+    return pd.DataFrame(rows, columns=["part", "sets", "counts", "items"])
+
+
+def _unpack(rows: list[tuple[bytes, bytes, bytes]], n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Set ids and items of packed rows, one each per item."""
     counts = np.concatenate([np.frombuffer(c, np.uint32) for _, c, _ in rows])
     owners = np.repeat(np.concatenate([np.frombuffer(s, np.int64) for s, _, _ in rows]), counts)
-    packed = np.frombuffer(b"".join(e for _, _, e in rows), np.uint8).reshape(-1, _HASH_BYTES)
-    elements = np.zeros((len(packed), 8), np.uint8)
-    elements[:, :_HASH_BYTES] = packed
-    elements = elements.view(np.int64).ravel()
-    order = np.lexsort((owners, elements))
-    elements, owners = elements[order], owners[order]
-    fresh = np.diff(elements, prepend=-1) != 0
-    once = fresh | (np.diff(owners, prepend=owners[:1]) != 0)  # copies have the same set id
-    elements, owners, fresh = elements[once], owners[once], fresh[once]
-    starts = np.flatnonzero(fresh)
-    held = np.diff(starts, append=len(elements))
-    entries = np.minimum(np.repeat(held, held), _MOST_COUNTED) << (8 * _HASH_BYTES) | elements
-    shared = np.repeat(held, held) > 1
-    entries, owners = entries[shared], owners[shared]
-    order = np.argsort(owners, kind="stable")
-    owners, starts = np.unique(owners[order], return_index=True)
-    return pd.DataFrame({"set_id": owners, "entries": np.split(entries[order], starts[1:]) if len(owners) else []})
-
-
-def _count_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shared shingles of each fragment; its rows come one after another."""
+    items = np.zeros((len(owners), 8), np.uint8)
+    items[:, :n_bytes] = np.frombuffer(b"".join(i for _, _, i in rows), np.uint8).reshape(-1, n_bytes)
+    return owners, items.view(np.int64).ravel()
+
+
+def _each_part(batches: Iterator[pd.DataFrame], n_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What each part holds; its rows come one after another."""
     at, rows = None, []
     for batch in batches:
-        for fragment, *row in zip(*(batch[c] for c in ("fragment", "sets", "counts", "shingles"))):
-            if fragment != at and rows:
-                yield _shared_in(rows)
+        for part, *row in zip(*(batch[c] for c in ("part", "sets", "counts", "items"))):
+            if part != at and rows:
+                yield _unpack(rows, n_bytes)
                 rows = []
-            at = fragment
+            at = part
             rows.append(row)
     if rows:
-        yield _shared_in(rows)
+        yield _unpack(rows, n_bytes)
+
+
+def _deal(batches: Iterator[pd.DataFrame], words: int, fragments: int) -> Iterator[pd.DataFrame]:
+    """The shingles of some texts, packed by fragment of the global order."""
+    for part in _packs(batches):
+        sets = list(shingle_sets(list(part["text"]), words))
+        elements = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        owners = np.repeat(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64), [len(s) for s in sets])
+        fragment = ((elements >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+        yield _pack(fragment.astype(np.int64), owners, elements, _HASH_BYTES)
+
+
+def _count_fragments(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """The shingles that several sets have, preceded by how many have them, packed by groups of sets."""
+    for owners, elements in _each_part(batches, _HASH_BYTES):
+        order = np.lexsort((owners, elements))
+        elements, owners = elements[order], owners[order]
+        fresh = np.diff(elements, prepend=-1) != 0
+        once = fresh | np.concatenate([[True], owners[1:] != owners[:-1]])  # copies have the same set id
+        elements, owners, fresh = elements[once], owners[once], fresh[once]
+        held = np.diff(np.flatnonzero(fresh), append=len(elements))
+        held = np.repeat(held, held)
+        entries = (np.minimum(held, _MOST_COUNTED) << (8 * _HASH_BYTES) | elements)[held > 1]
+        owners = owners[held > 1]
+        order = np.argsort(owners, kind="stable")
+        yield _pack(owners[order] % parts, owners[order], entries[order], 8)
+
+
+def _entries_of_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for owners, entries in _each_part(batches, 8):
+        order = np.lexsort((entries, owners))
+        owners, starts = np.unique(owners[order], return_index=True)
+        yield pd.DataFrame({"set_id": owners, "entries": np.split(entries[order], starts[1:])})
 
 
 def shared_shingles(texts: DataFrame, n_shingles: int, words: int) -> DataFrame:
@@ -142,12 +161,12 @@ def shared_shingles(texts: DataFrame, n_shingles: int, words: int) -> DataFrame:
     the rarest on, alike for all sets. ``n_shingles`` is the number in all ``texts``.
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fragments = min(max(n_shingles // FRAGMENT_SHINGLES + 1, tasks), MOST_FRAGMENTS)
-    dealt = texts.mapInPandas(lambda batches: _deal(batches, words, fragments),
-                              "fragment int, sets binary, counts binary, shingles binary")
-    found = (dealt.repartitionById(min(tasks, fragments), F.col("fragment") % min(tasks, fragments)).sortWithinPartitions("fragment")
-             .mapInPandas(_count_fragments, "set_id bigint, entries array<bigint>"))
-    return found.groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
+    parts = min(max(n_shingles // FRAGMENT_SHINGLES + 1, tasks), MOST_FRAGMENTS)
+    together = lambda rows: (rows.repartitionById(min(tasks, parts), F.col("part") % min(tasks, parts))
+                             .sortWithinPartitions("part"))
+    dealt = texts.mapInPandas(lambda batches: _deal(batches, words, parts), _PACKED)
+    counted = together(dealt).mapInPandas(lambda batches: _count_fragments(batches, parts), _PACKED)
+    return together(counted).mapInPandas(_entries_of_sets, "set_id bigint, entries array<bigint>")
 
 
 def _may_link(n: Column, m: Column, shared: Column, similarity: tuple[int, int]) -> Column:

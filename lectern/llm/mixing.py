@@ -11,6 +11,8 @@ a source with most of the rows is still spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from lectern.llm.store import keep
 SEPARATORS = " \t\n\x0b\f\r"
 MOST_EPOCHS = 3
 KEY_RANGES = 4096  # per source
+MOST_ROUNDS = 6  # of filling what is left of a target
 
 
 def word_count(text: str) -> Column:
@@ -65,36 +68,54 @@ def take(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id") -> DataFra
     """Add ``source_size``, ``target`` and ``taken`` (words the mix takes, repeats counted).
 
     ``docs`` has ``source``, ``size`` and ``quality``; ``targets`` comes from
-    ``source_targets``. Documents are taken in key order while they fit; one more, the best
-    fit, fills what is left. Keys depend only on the id, so reruns agree. Documents of size
-    0 take 0. Equal keys are taken in order of id and size; rows with the same id as the
-    best fit are taken with it.
+    ``source_targets``. Documents are taken in key order while they fit, then shorter ones;
+    one more, the best fit, fills what is left. Keys depend only on the id, so reruns agree.
+    Documents of size 0 take 0. Equal keys are taken in order of id and size.
     """
     uniform = (F.pmod(F.xxhash64(F.col(doc_id), F.lit("mix")), F.lit(2**52)) + 0.5) / 2.0**52
+    epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     keyed = (docs.drop("source_size", "target", "taken")
              .withColumn("_key", -F.log(uniform) / F.col("quality"))
              .withColumn("_cell", F.floor((1 - F.exp(-F.col("_key"))) * KEY_RANGES)))
+    ordered = keep(_by_source(keyed, targets.select("source", "source_size", "target"))
+                   .withColumns({"_epochs": epochs, "_gap": F.col("target") - epochs * F.col("source_size"), "_row": F.monotonically_increasing_id()}), "order")
+
+    # Take documents in key order while they fit. One that is too long ends a round; the next
+    # goes on with those that fit into what is left, until hardly any of it is.
+    left, chosen = ordered.filter("size > 0").select("source", "size", F.col(doc_id).alias("id"), "_key", "_cell", "_gap", "_row"), []
+    for _ in range(MOST_ROUNDS):
+        left = _running_sizes(left.filter(F.col("size") <= F.col("_gap")))
+        left = keep(left.withColumn("_fits", F.col("_through") <= F.col("_gap")), "round")
+        chosen.append(left.filter("_fits").select("_row"))
+        filled = left.filter("_fits").groupBy("source").agg(F.max("_through").alias("_filled"))
+        if filled.isEmpty():
+            break
+        left = (_by_source(left.filter("NOT _fits"), filled, how="left")
+                .withColumn("_gap", F.col("_gap") - F.coalesce("_filled", F.lit(0))).drop("_filled", "_through", "_fits"))
+    picked = keep(reduce(DataFrame.union, chosen).withColumn("_picked", F.lit(1)), "picked")
+
+    marked = keep(ordered.join(picked, "_row", "left").fillna(0, "_picked"), "marked")
+    gaps = marked.groupBy("source").agg((F.max("_gap") - F.sum(F.col("size") * F.col("_picked"))).alias("_open"))
+    miss = F.abs(F.col("_open") - F.col("size"))
+    last = (_by_source(marked.filter("_picked = 0"), gaps).filter(miss < F.col("_open"))
+            .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "_key", "_row")).alias("_last")))
+    times = F.col("_epochs") + F.col("_picked") + F.coalesce(F.col("_last._row") == F.col("_row"), F.lit(False)).cast("int")
+    return (_by_source(marked, last, how="left").withColumn("taken", (F.col("size") * times).cast("bigint"))
+            .drop("_key", "_cell", "_row", "_gap", "_epochs", "_picked", "_last"))
+
+
+def _running_sizes(rows: DataFrame) -> DataFrame:
+    """Add ``_through``: the sizes of a source's rows in key order up to each row, summed.
+
+    Key ranges are summed first, so that no task orders a whole source.
+    """
     earlier = Window.partitionBy("source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (keyed.groupBy("source", "_cell").agg(F.sum("size").alias("_size"))
+    cells = (rows.groupBy("source", "_cell").agg(F.sum("size").alias("_size"))
              .withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size"))
-    in_cell = (Window.partitionBy("source", "_cell").orderBy("_key", doc_id, "size")
+    in_cell = (Window.partitionBy("source", "_cell").orderBy("_key", "id", "size", "_row")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    ordered = _by_source(_by_source(keyed, targets.select("source", "source_size", "target")), cells, "_cell")
-    ordered = keep(ordered.withColumns({
-        "_epochs": epochs, "_rest": F.col("target") - epochs * F.col("source_size"),
-        "_through": F.col("_before") + F.sum("size").over(in_cell)}), "order")
-
-    fits = F.col("_through") <= F.col("_rest")
-    gaps = ordered.groupBy("source").agg(
-        (F.max("_rest") - F.max(F.when(fits, F.col("_through")).otherwise(0))).alias("_gap"))
-    left = F.abs(F.col("_gap") - F.col("size"))
-    last = (_by_source(ordered, gaps).filter(~fits & (left < F.col("_gap")))
-            .groupBy("source").agg(F.min(F.struct(left.alias("left"), "_key", F.col(doc_id).alias("id"))).alias("_last")))
-    chosen = fits | F.coalesce(F.col("_last.id") == F.col(doc_id), F.lit(False))
-    return (_by_source(ordered, last, how="left")
-            .withColumn("taken", (F.col("size") * (F.col("_epochs") + chosen.cast("int"))).cast("bigint"))
-            .drop("_key", "_cell", "_before", "_epochs", "_rest", "_through", "_last"))
+    return (_by_source(rows, cells, "_cell")
+            .withColumn("_through", F.col("_before") + F.sum("size").over(in_cell)).drop("_before"))
 
 
 def _by_source(rows: DataFrame, others: DataFrame, *more: str, how: str = "inner") -> DataFrame:

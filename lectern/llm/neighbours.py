@@ -140,11 +140,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "ve
 
     ``score`` is the Euclidean distance. A query is not its own neighbour; ties go to the
     smaller id; with fewer candidates all are returned. Unusable vectors take no part, and
-    vectors are only compared with those that have as many components.
+    vectors are only compared with those that have as many components. Repeated rows count once.
     """
     rows = vectors.filter(usable(vector)).select(
         F.col(vec_id).cast("bigint").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
-        F.coalesce(is_query, F.lit(False)).alias("is_query"))
+        F.coalesce(is_query, F.lit(False)).alias("is_query")).distinct()
     lengths = [r[0] for r in rows.groupBy(F.size("vector").alias("length")).agg(F.max("is_query").alias("asked"))
                .filter("asked").select("length").orderBy("length").collect()]
     found = [_nearest_of_length(rows.filter(F.size("vector") == length), k) for length in lengths or [0]]
@@ -173,8 +173,10 @@ def _nearest_of_length(rows: DataFrame, k: int) -> DataFrame:
     for block in range(blocks):
         part = queries.filter(F.floor(F.col("place") * blocks / 2**31) == block).toPandas()
         if len(part):
-            found = found.union(in_order.mapInPandas(_scan(
-                part["vec_id"].to_numpy(), _matrix(part["vector"]), part["limit"].to_numpy(), k), _FOUND))
+            near = in_order.mapInPandas(_scan(
+                part["vec_id"].to_numpy(), _matrix(part["vector"]), part["limit"].to_numpy(), k), _FOUND)
+            # Stored, so that the queries of one block only are held at a time.
+            found = found.union(keep(_best(near, k).drop("rank"), "block") if blocks > 1 else near)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 

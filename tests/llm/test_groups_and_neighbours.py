@@ -50,6 +50,31 @@ def test_groups_match_brute_force(spark, n, percent):
     assert got == _expected(rows, n, percent)
 
 
+def test_repeated_rows_change_no_link(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:82] + ["x"] * 3 + words[85:]))] * 2  # 0.7 to 0.85 alike
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = _expected(dict(rows).items(), 4, 95)
+    got = [(r.doc_id, (r.n_shingles, r.component_id)) for r in jaccard.similar_groups(docs, similarity=(95, 100)).collect()]
+    assert sorted(got) == sorted([*want.items()] * 2) and want[2][1] == 2
+
+
+def test_large_group_below_the_threshold(spark):
+    rng = random.Random(8)  # copies of one text, most of them 0.7 to 0.85 alike
+    words = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, 250):
+        copy = list(words)
+        for _ in range(rng.randrange(0, 7)):
+            copy[rng.randrange(150)] = f"x{rng.randrange(3000)}"
+        rows.append((i, " ".join(copy)))
+    rng.shuffle(rows)
+    for kept in (rows, [r for r in rows if r[0]]):  # with and without the text they come from
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in
+               jaccard.similar_groups(spark.createDataFrame(kept, "doc_id long, text string")).collect()}
+        assert got == _expected(kept, 4, 85)
+
+
 def test_groups_of_an_empty_table(spark):
     assert jaccard.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -97,3 +122,10 @@ def test_hilbert_curve_visits_neighbouring_cells():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     order = cells[np.argsort(neighbours.hilbert_keys(cells, 3))]
     assert (np.abs(np.diff(order, axis=0)).sum(axis=1) == 1).all()
+
+
+def test_repeated_vectors_take_no_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(5, [1.0, 0.1])] * 4 + [(i, [1.0, 0.1 * i]) for i in range(10, 14)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [5, 10, 11, 12, 13]

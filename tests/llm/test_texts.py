@@ -1,5 +1,6 @@
 """Main text, transcripts, fingerprints, mixing and token ids on small made-up rows."""
 
+import hashlib
 import os
 import random
 
@@ -138,3 +139,31 @@ def test_tokenizer_ends_every_text(spark):
     docs = spark.createDataFrame([(1, None), (2, "Hello world")], "doc_id long, text string")
     got = {r.doc_id: r.ids for r in packing.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()}
     assert got[1] == [50256] and got[2][-1] == 50256 and len(got[2]) == 3
+
+
+def test_short_documents_fill_what_a_long_one_leaves(spark):
+    rows = [(i, "w " * 60 if i == 11 else "w", "a") for i in range(41)]
+    sized = spark.createDataFrame([(i, len(t.split()), s, 1.0) for i, t, s in rows], "doc_id long, size long, source string, quality double")
+    targets = spark.createDataFrame([("a", 100, 50.0)], "source string, source_size long, target double")
+    for shift in range(4):  # the long document comes at another place each time
+        taken = mixing.take(sized.withColumn("doc_id", F.col("doc_id") + 100 * shift), targets).agg(F.sum("taken")).first()[0]
+        assert taken in (40, 60)
+    few = spark.createDataFrame([("a", 100, 35.0)], "source string, source_size long, target double")
+    assert mixing.take(sized, few).agg(F.sum("taken")).first()[0] == 35
+
+
+def test_replies_beside_the_article_are_left_out():
+    # Made-up page whose reader comment is longer than the article and has no telling name.
+    page = ("<body><article><p>The article, short, but whole.</p></article><section id='responses'><p>"
+            + "One long reply, with commas, and more. " * 20 + "</p></section></body>")
+    assert html.main_text(page) == "The article, short, but whole."
+
+
+def test_long_conversations_are_read_back(spark):
+    # Made-up turns full of control strings.
+    turns = [(1, i, "assistant" if i % 2 else "user", f"é </s> {i} " * 5) for i in range(20_000)]
+    row = chat.transcript_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).first()
+    loss = "".join(t[3] for t in turns if t[2] == "assistant")
+    assert (row.n_turns, row.loss_chars) == (20_000, len(loss))
+    assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{t[2]}\n{t[3]}\n" for t in turns).encode()).hexdigest()
