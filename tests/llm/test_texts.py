@@ -117,6 +117,24 @@ def test_token_ids_are_those_of_the_library(spark):
         assert r.decoded == (r.text or "")
 
 
+def test_chunked_texts_have_the_same_token_ids(spark):
+    """Cuts inside words, pieces, runs of spaces and characters without a piece change nothing."""
+    model = pieces.read_model(pieces.default_model())
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng = random.Random(4)
+    parts = ["a", "b", " ", "  ", "\n", "é", "漢", "\U0001F600", "<0x41>", "▁", "international", " the", "ization", "aaaa", "0123"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 80))) for _ in range(150)]
+    texts += [t.replace(" ", "") for t in texts[:50]] + [" " * 300, "a" * 1000, "漢" * 64, None, "", texts[0], texts[0]]
+    docs = spark.createDataFrame([(t, i, "kept") for i, t in enumerate(texts)], "text string, n long, _digest string")
+    for size in (16, 17, 50):
+        got = pieces.encode(docs, model, chunk=size).collect()
+        assert sorted(r.n for r in got) == list(range(len(texts)))
+        for r in got:
+            assert r.ids == library.encode(r.text or "") and r._digest == "kept"
+    assert pieces.encode(docs.filter("false"), model).columns == ["text", "n", "_digest", "ids"]
+    assert pieces.encode(docs.filter("false"), model).count() == 0
+
+
 def test_packing_is_lossless_and_tight(spark):
     rng = np.random.default_rng(9)
     docs = {i: rng.integers(1, 1000, n).tolist() for i, n in enumerate([0, 1, 64, 65, 1000, *rng.integers(1, 90, 300)])}
