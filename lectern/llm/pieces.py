@@ -28,6 +28,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.llm.store import read_in_small_batches
+
 BLOCK_CHARS = 400_000
 CHUNK_CHARS = 50_000  # longer texts are encoded in chunks of this size, each in a task of its own
 _SPACE = "▁"  # how pieces write a space
@@ -125,7 +127,7 @@ class Neighbours:
                     if not (self.pieces.is_byte(i) or self.pieces.is_control(i) or self.pieces.is_unknown(i))}
         self.longest = max(map(len, self.ids))
         self._barrier = len(self.pieces.encode(_BARRIER))
-        self.apart = lru_cache(maxsize=1 << 18)(self._apart)
+        self.apart = lru_cache(maxsize=1 << 16)(self._apart)
 
     def _apart(self, left: int, right: int) -> bool:
         if left == _FREE or right == _FREE:
@@ -292,6 +294,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", chunk: int = CHUNK
             for start in range(0, len(batch), 500):
                 yield pd.Series(encode_texts(list(batch.iloc[start:start + 500]), model), dtype=object)
 
+    read_in_small_batches(docs.sparkSession)
     docs = docs.drop("ids")
     is_long = F.coalesce(F.length(text) > chunk, F.lit(False))
     long = docs.filter(is_long).select(F.struct("*").alias("row"), F.sha2(F.col(text), 256).alias("_digest"))
