@@ -1,7 +1,7 @@
 """Spreadsheet (.xlsx) ingest as a Spark job.
 
-A folder of workbooks is scanned with the ``binaryFile`` source and each
-file is decoded on an executor (``mapInPandas``) with the standard library's
+A folder of workbooks is scanned with the ``binaryFile`` source, or their bytes
+come in a DataFrame column. Each file is decoded on an executor (``mapInPandas``) with the standard library's
 zip and XML readers: shared strings, inline strings, numbers, booleans and
 skipped (empty) cells are handled. Banner rows above the header are skipped.
 A workbook is not splittable, so one file is one task.
@@ -78,12 +78,12 @@ def sheet_rows(content: bytes, sheet: int = 0) -> list[list[str | None]]:
     return rows
 
 
-def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
-                   skip_rows: int = 0, sheet: int = 0, pattern: str = "*.xlsx") -> DataFrame:
-    """Rows of every workbook in ``folder`` as text columns, plus the source file.
+def decode_workbooks(files: DataFrame, columns: Sequence[str], skip_rows: int = 0, sheet: int = 0) -> DataFrame:
+    """Rows of workbooks held in a DataFrame (``path``, ``content``) as text columns, plus the source file.
 
     The first ``skip_rows`` rows are banners; the next row is the header and
-    is dropped. Cells map to ``columns`` by position.
+    is dropped. Cells map to ``columns`` by position. A null or empty content
+    has no rows.
     """
     names = list(columns)
     schema = ", ".join(f"`{c}` string" for c in names) + ", source_file string"
@@ -91,16 +91,21 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                body = sheet_rows(bytes(content), sheet)[skip_rows + 1:]
+                body = sheet_rows(bytes(content), sheet)[skip_rows + 1:] if content else []
                 records = [(r + [None] * len(names))[:len(names)] for r in body
                            if any(v not in (None, "") for v in r)]
                 out = pd.DataFrame(records, columns=names, dtype=object)
                 out["source_file"] = path
                 yield out
 
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .load(folder).select("path", "content"))
-    return files.mapInPandas(decode, schema)
+    return files.select("path", "content").mapInPandas(decode, schema)
+
+
+def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
+                   skip_rows: int = 0, sheet: int = 0, pattern: str = "*.xlsx") -> DataFrame:
+    """Rows of every workbook in ``folder``; see ``decode_workbooks``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return decode_workbooks(files, columns, skip_rows, sheet)
 
 
 def typed_teacher_rows(raw: DataFrame) -> DataFrame:

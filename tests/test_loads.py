@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import os
 import zipfile
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from lectern.jobs.loads import activity_typed_load
 from lectern.jobs.reports import student_day_kpi_report
 from lectern.plans import timetable as TT
 from lectern.sources.tables import read_table
-from lectern.sources.workbook import sheet_rows
+from lectern.sources.workbook import decode_workbooks, read_workbooks, sheet_rows
 from lectern.streaming.batches import BatchTable
 from lectern.streaming.contact import COMPACT_AFTER, compact, current_contact_hours, run_contact_stream, update_log
 from lectern.streaming.incremental import load_new_rows
@@ -91,6 +92,20 @@ def test_workbook_cells_shared_inline_and_skipped():
     assert rows == [["Banner"], ["2013", None, "Été", "Jansen"]]
 
 
+def test_workbooks_from_a_folder_and_from_a_column(spark, scratch_dir):
+    rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in (1, 2, 4, 5))
+    content = _xlsx(rows + '<row r="6"></row>', [])
+    os.makedirs(f"{scratch_dir}/books")
+    for name in ("a.xlsx", "b.xlsx", "ignored.txt"):
+        with open(f"{scratch_dir}/books/{name}", "wb") as file:
+            file.write(content)
+    got = read_workbooks(spark, f"{scratch_dir}/books", ["x", "y"], skip_rows=1)
+    assert sorted((r.source_file[-6:], r.x, r.y) for r in got.collect()) == [
+        (name, x, None) for name in ("a.xlsx", "b.xlsx") for x in ("4", "5")]
+    files = spark.createDataFrame([("one", content), ("none", None), ("empty", b"")], "path string, content binary")
+    assert sorted(map(tuple, decode_workbooks(files, ["x"], skip_rows=1).collect())) == [("4", "one"), ("5", "one")]
+
+
 def test_delimited_latin1_with_repeated_header(spark, scratch_dir):
     from lectern.sources.csv import read_delimited
     path = f"{scratch_dir}/extract.csv"
