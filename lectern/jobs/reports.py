@@ -105,6 +105,18 @@ def teacher_workload_report(spark, data_dir):
     return written
 
 
+def teacher_year_workload(spark, data_dir):
+    """Teaching load per year and teacher, each teacher list applied to its own years."""
+    columns = ["course", "year", "date", "start_ts", "end_ts"]
+    lines = TT.with_session_fields(TT.course_sessions(read_table(spark, data_dir, "activities")))
+    sessions = reuse(lines.select(*columns).distinct())
+    roster = TE.teacher_roster(read_table(spark, data_dir, "course_teachers"), read_table(spark, data_dir, "course_staff"))
+    written = _publish(spark, TE.teacher_year_workload(sessions, roster),
+                       job_path(spark, "teacher_year_workload", source_tag(data_dir)))
+    release(sessions)
+    return written
+
+
 def serial_timetable_build(spark, data_dir):
     """Decoded serial sessions with study-mode flags, partitioned by school year."""
     sessions = S.with_study_mode(S.clean_serial_timetable(

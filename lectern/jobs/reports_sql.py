@@ -91,3 +91,20 @@ t AS (SELECT row_number() OVER (ORDER BY course NULLS LAST, teacher_nr NULLS LAS
       FROM (SELECT DISTINCT course, teacher_nr FROM course_teachers))
 SELECT coalesce(a.course, t.course) AS course, a.activity_id, t.teacher_id
 FROM a FULL OUTER JOIN t ON a.course = t.course"""
+
+# Lists every minute that a teacher teaches; sessions start and end on whole minutes.
+TEACHER_YEAR_WORKLOAD = "WITH " + T._LINES + "," + T._ROSTER + """,
+given AS (
+  SELECT DISTINCT c.year, r.teacher, c.course, c.date, c.start_ts, c.end_ts
+  FROM clean c JOIN roster r ON TRY_CAST(trim(r.course) AS BIGINT) = c.course AND r.year = c.year
+  WHERE r.teacher <> 'Docent' AND c.end_ts > c.start_ts
+),
+minutes AS (
+  SELECT DISTINCT year, teacher, date, unnest(generate_series(CAST(epoch(start_ts) AS BIGINT) // 60,
+                                                              CAST(epoch(end_ts) AS BIGINT) // 60 - 1)) AS minute
+  FROM given
+),
+days AS (SELECT year, teacher, date, count(*) AS n FROM minutes GROUP BY ALL)
+SELECT year, teacher, (SELECT count(DISTINCT course) FROM given g WHERE g.year = d.year AND g.teacher = d.teacher) AS n_courses,
+       count(*) AS n_days, sum(n) / 60.0 AS hours, count(*) FILTER (WHERE n > 480) AS overload_days
+FROM days d GROUP BY year, teacher"""

@@ -19,7 +19,7 @@ from lectern.plans import occupation as O
 from lectern.plans import rooms as R
 from lectern.plans import teachers as TE
 from lectern.plans import timetable as TT
-from lectern.session import job_path, source_tag
+from lectern.session import job_path, source_tag, stored
 from lectern.sources.tables import read_table
 from lectern.streaming.batches import BatchTable
 
@@ -202,6 +202,12 @@ def room_conflict_audit(spark, data_dir):
     return O.room_conflicts(TT.clean_activities(_activities(spark, data_dir)))
 
 
+def room_load_by_hour(spark, data_dir):
+    """How full the rooms are per weekday and clock hour; times in use are stored once."""
+    lines = TT.coded_lines(_activities(spark, data_dir)).where(F.col("room").isNotNull())
+    return O.room_load_by_hour(stored(O.busy_stretches(lines, ["room", "date"]), "room-stretches"))
+
+
 def building_activity_mix(spark, data_dir):
     return R.building_activity_mix(session_lines(spark, data_dir))
 

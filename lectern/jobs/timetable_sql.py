@@ -417,3 +417,19 @@ FROM grid g, b"""
 
 DENSE_ROW_NUMBER = """
 SELECT row_id, row_number() OVER (ORDER BY loaded_at, row_id) AS seq FROM activities"""
+
+# Lists every minute in which a room is in use; sessions start and end on whole minutes.
+ROOM_LOAD_BY_HOUR = "WITH " + _LINES + """,
+booked AS (SELECT DISTINCT room, date, start_ts, end_ts FROM clean WHERE room IS NOT NULL AND end_ts > start_ts),
+used AS (
+  SELECT DISTINCT room, date, unnest(generate_series(CAST(epoch(start_ts) AS BIGINT) // 60,
+                                                     CAST(epoch(end_ts) AS BIGINT) // 60 - 1)) AS minute
+  FROM booked
+),
+together AS (SELECT date, minute, count(*) AS rooms FROM used GROUP BY date, minute),
+days AS (SELECT isodow(date) AS weekday, count(DISTINCT date) AS n FROM booked GROUP BY 1)
+SELECT CAST(isodow(t.date) AS INTEGER) AS weekday, CAST(minute // 60 % 24 AS INTEGER) AS hour,
+       sum(rooms) / 60.0 AS used_hours,
+       100.0 * sum(rooms) / 60.0 / ((SELECT count(DISTINCT room) FROM booked) * any_value(days.n)) AS pct,
+       max(rooms) AS peak_rooms
+FROM together t JOIN days ON days.weekday = isodow(t.date) GROUP BY 1, 2"""

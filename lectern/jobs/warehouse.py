@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.plans import retail as R
 from lectern.plans import warehouse as W
-from lectern.session import job_path, release, reuse, source_tag
+from lectern.session import job_path, release, reuse, source_tag, stored
 from lectern.sources.sinks import WarehouseTarget, list_tables, publish_tables, read_back, write_report
 from lectern.sources.tables import read_table
 from lectern.streaming.batches import BatchTable
@@ -149,3 +150,15 @@ def retail_monthly_report(spark, data_dir):
     path = job_path(spark, "retail_monthly_report", source_tag(data_dir))
     write_report(W.retail_monthly_report(_lines(spark, data_dir), _returns(spark, data_dir)), path)
     return spark.read.parquet(path)
+
+
+def customer_address_history(spark, data_dir):
+    """Each customer's addresses over time with their sales, written as a table."""
+    path = job_path(spark, "customer_address_history", source_tag(data_dir))
+    write_report(R.customer_address_history(_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def products_bought_together(spark, data_dir):
+    """Products that share orders, and how much more often than by chance."""
+    return R.products_bought_together(stored(R.basket_items(_lines(spark, data_dir)), "basket-items"))

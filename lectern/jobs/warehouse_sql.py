@@ -142,3 +142,43 @@ JOIN p ON l.product_name IS NOT DISTINCT FROM p.product_name
       AND l.product_sub_category IS NOT DISTINCT FROM p.product_sub_category
 JOIN c ON l.customer_name IS NOT DISTINCT FROM c.customer_name AND l.province IS NOT DISTINCT FROM c.province
       AND l.region IS NOT DISTINCT FROM c.region AND l.customer_segment IS NOT DISTINCT FROM c.customer_segment"""
+
+CUSTOMER_ADDRESS_HISTORY = """
+WITH l AS (
+  SELECT *, CAST(try_strptime(order_date, '%d-%m-%Y') AS DATE) AS d FROM superstore_lines
+  WHERE try_strptime(order_date, '%d-%m-%Y') IS NOT NULL
+),
+addresses AS (
+  SELECT customer_name, d, province, region, customer_segment FROM l
+  QUALIFY row_number() OVER (PARTITION BY customer_name, d ORDER BY row_id DESC, province DESC NULLS LAST,
+                             region DESC NULLS LAST, customer_segment DESC NULLS LAST) = 1
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_name ORDER BY d)
+          - row_number() OVER (PARTITION BY customer_name, province, region, customer_segment ORDER BY d) AS island
+  FROM addresses
+),
+versions AS (
+  SELECT customer_name, province, region, customer_segment, min(d) AS valid_from
+  FROM numbered GROUP BY customer_name, province, region, customer_segment, island
+),
+dated AS (
+  SELECT *, row_number() OVER w AS version, CAST(lead(valid_from) OVER w - 1 AS DATE) AS valid_to
+  FROM versions WINDOW w AS (PARTITION BY customer_name ORDER BY valid_from)
+)
+SELECT v.customer_name, v.version, v.province, v.region, v.customer_segment, v.valid_from, v.valid_to,
+       count(*) AS n_lines, sum(l.sales) AS sales
+FROM dated v JOIN l ON l.customer_name IS NOT DISTINCT FROM v.customer_name
+ AND l.d >= v.valid_from AND (v.valid_to IS NULL OR l.d <= v.valid_to)
+GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH items AS (SELECT DISTINCT order_id, product_name FROM superstore_lines),
+bought AS (SELECT product_name, count(order_id) AS n FROM items GROUP BY product_name),
+pairs AS (
+  SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS n_orders
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_name < b.product_name GROUP BY ALL
+)
+SELECT product_a, product_b, n_orders, n_orders / a.n AS confidence_ab, n_orders / b.n AS confidence_ba,
+       n_orders * (SELECT count(DISTINCT order_id) FROM items) / (a.n * b.n) AS lift
+FROM pairs JOIN bought a ON a.product_name = product_a JOIN bought b ON b.product_name = product_b"""

@@ -1,4 +1,4 @@
-"""Time covered by overlapping sessions: room conflicts and gaps in programme days."""
+"""Time covered by overlapping sessions: room conflicts, room load and gaps in programme days."""
 
 from __future__ import annotations
 
@@ -7,6 +7,55 @@ from pyspark.sql import functions as F
 
 from lectern.functions import dates as D
 from lectern.operators.kpi import pct
+from lectern.operators.relational import attach_scalar
+
+
+def busy_stretches(sessions: DataFrame, keys: list[str]) -> DataFrame:
+    """Disjoint times during which at least one session of a key runs.
+
+    ``keys`` include the date, so that one key's start times are bounded by the clock. Of
+    sessions that start together only the longest matters. Those that don't end after their
+    start are left out.
+    """
+    longest = (sessions.where(F.col("end_ts") > F.col("start_ts"))
+               .groupBy(*keys, "start_ts").agg(F.max("end_ts").alias("end_ts")))
+    in_order = Window.partitionBy(*keys).orderBy("start_ts")
+    covered = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_ts") > F.col("_covered"), F.lit(True)).cast("int")
+    return (longest.withColumn("_covered", covered)
+            .withColumn("_stretch", F.sum(opens).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "_stretch").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
+            .drop("_stretch"))
+
+
+def room_load_by_hour(stretches: DataFrame) -> DataFrame:
+    """Hours in use, share of all room hours and most rooms at once, per weekday and clock hour.
+
+    ``stretches`` are those of ``busy_stretches`` per room and date; they are read three times.
+    The share compares with every room on every date of that weekday. A stretch that ends as
+    another starts is not in use together with it.
+    """
+    last_hour = F.hour(F.col("end_ts") - F.expr("INTERVAL 1 SECOND"))
+    opening = D.at_seconds(F.col("date"), F.col("hour") * 3600)
+    pieces = (stretches.select("date", "start_ts", "end_ts", F.explode(F.sequence(F.hour("start_ts"), last_hour)).alias("hour"))
+              .select("date", "hour", F.greatest("start_ts", opening).alias("start_ts"),
+                      F.least("end_ts", F.timestamp_add("HOUR", F.lit(1), opening)).alias("end_ts")))
+    edges = F.array(F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("rooms")),
+                    F.struct(F.col("end_ts").alias("at"), F.lit(-1).alias("rooms")))
+    moments = (pieces.select("date", "hour", F.explode(edges).alias("e"))
+               .groupBy("date", "hour", F.col("e.at").alias("at")).agg(F.sum("e.rooms").alias("rooms")))
+    by_time = Window.partitionBy("date", "hour").orderBy("at")
+    weekday = D.iso_weekday(F.col("date")).alias("weekday")
+    running = (moments.withColumn("_running", F.sum("rooms").over(by_time))
+               .withColumn("_seconds", D.seconds_between(F.col("at"), F.lead("at").over(by_time)))
+               .groupBy(weekday, "hour")
+               .agg((F.sum(F.col("_running") * F.col("_seconds")) / 3600.0).alias("used_hours"),
+                    F.max("_running").alias("peak_rooms")))
+    dates = stretches.select("date").distinct().groupBy(weekday).agg(F.count(F.lit(1)).alias("_dates"))
+    rooms = stretches.agg(F.count_distinct("room").alias("_rooms"))
+    return (attach_scalar(running.join(dates, "weekday"), rooms)
+            .select("weekday", "hour", "used_hours", pct(F.col("used_hours"), F.col("_rooms") * F.col("_dates")).alias("pct"),
+                    "peak_rooms"))
 
 
 def room_conflicts(lines: DataFrame) -> DataFrame:
