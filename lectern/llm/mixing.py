@@ -34,7 +34,7 @@ def word_count(text: str) -> Column:
 def prose_share(text: str) -> Column:
     """Share of letters and white space in a text, at least 0.05: a cheap quality weight."""
     others = F.length(F.regexp_replace(text, "[\\p{L}\\s]+", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(1 - others / F.length(text), F.lit(0.05)))
+    return F.greatest(F.lit(0.05), F.coalesce(1 - others / F.nullif(F.length(text), F.lit(0)), F.lit(0.05)))
 
 
 def source_targets(sizes: DataFrame, total_share: float = 1.0, most_epochs: int = MOST_EPOCHS) -> DataFrame:

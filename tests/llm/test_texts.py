@@ -107,6 +107,14 @@ def test_mixing_meets_targets(spark):
     assert mixing.mix(docs.filter("false")).count() == 0
 
 
+def test_mixing_with_texts_without_characters(spark):
+    docs = spark.createDataFrame([(1, "", "a"), (2, "one two", "a"), (3, None, "b"), (4, " \n", None), (5, "", None)],
+                                 "doc_id long, text string, source string")
+    got = {r.doc_id: (r.size, r.source_size, r.taken) for r in mixing.mix(docs).collect()}
+    assert got == {1: (0, 2, 0), 2: (2, 2, 2), 3: (0, 0, 0), 4: (0, 0, 0), 5: (0, 0, 0)}
+    assert docs.select(mixing.prose_share("text").alias("q")).filter("q = 0.05").count() == 3
+
+
 def test_token_ids_are_those_of_the_library(spark):
     model = pieces.read_model(pieces.default_model())
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
