@@ -194,10 +194,12 @@ def count_combinations(rows: DataFrame, counts: dict[str, Column], design: Desig
     """One row per label and combination of categories, with the aggregates ``counts``.
 
     The number of combinations is fixed by the design, so the result is kept in
-    one partition and every iteration of a fit reads only that.
+    one partition and every iteration of a fit reads only that. The counted rows are
+    brought there by a shuffle: without it one task would do all of the counting.
     """
     keys = ["home", *[c for c, _ in design.categorical]]
-    return design.complete(rows).groupBy(*keys).agg(*[v.alias(k) for k, v in counts.items()]).coalesce(1).persist()
+    counted = design.complete(rows).groupBy(*keys).agg(*[v.alias(k) for k, v in counts.items()])
+    return counted.repartition(1).sortWithinPartitions(*keys).persist()
 
 
 def fit_logistic(rows: DataFrame, design: Design = BIRTH_DESIGN, weight: str | None = None):

@@ -74,3 +74,16 @@ def test_skewed_course_keeps_one_row_per_cohort_and_start(spark):
     assert [(r.row_id, r.course) for r in hot] == [(1, 201399517)]
     keys = sessions.groupBy("start_ts", "study_year", "programme").count()
     assert keys.where("count > 1").count() == 0
+
+
+def test_counting_for_a_fit_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from lectern.plans import models as M
+    births = spark.createDataFrame([(i, M.HOME_BIRTH if i % 3 else "other", i % 4, "Dutch", "35+", "urban") for i in range(40)],
+                                   "record_id long, child_birth string, parity long, etnicity string, age_cat string, urban string")
+    counted = M.count_combinations(M.recode_births(births), {"_n": F.count(F.lit(1))})
+    assert counted.rdd.getNumPartitions() == 1 and counted.agg(F.sum("_n")).first()[0] == 40
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Coalesce 1" not in plan
+    counted.unpersist()
