@@ -67,32 +67,29 @@ def room_conflicts(lines: DataFrame) -> DataFrame:
     don't end after their start, are left out.
     """
     day = ["room", "date"]
-    hours = D.hours_between(F.col("start_ts"), F.col("end_ts"))
+    seconds = D.seconds_between(F.col("start_ts"), F.col("end_ts"))
     bookings = (lines.where(F.col("room").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
                 .select(*day, "name", "start_ts", "end_ts").distinct())
 
-    # Overlapping bookings of one name become one stretch, so that stretches count names.
+    # Overlapping bookings of one name are one stretch, so that running stretches count names. The
+    # first booking of a stretch opens it, the last one closes it at the latest end so far. Both are
+    # told from the sorted bookings, so no task holds a table of all its stretches.
     in_order = Window.partitionBy(*day, "name").orderBy("start_ts", "end_ts")
-    covered = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("start_ts") > F.col("_covered"), F.lit(True)).cast("int")
-    stretches = (bookings.withColumn("_covered", covered)
-                 .withColumn("_stretch", F.sum(opens).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-                 .groupBy(*day, "name", "_stretch")
-                 .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
-                      F.count(F.lit(1)).alias("n"), F.sum(hours).alias("booked")))
-
-    edges = F.array(F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("names"), "n", "booked"),
-                    F.struct(F.col("end_ts").alias("at"), F.lit(-1).alias("names"), F.lit(0).cast("bigint").alias("n"),
-                             F.lit(0.0).alias("booked")))
-    moments = (stretches.select(*day, F.explode(edges).alias("e")).groupBy(*day, F.col("e.at").alias("at"))
+    until = lambda row: F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, row))
+    edges = F.array(F.struct(F.col("start_ts").alias("at"), F.coalesce(F.col("start_ts") > F.col("_before"), F.lit(True)).cast("int").alias("names"),
+                             F.lit(1).cast("bigint").alias("n"), seconds.alias("booked")),
+                    F.struct(F.col("_covered").alias("at"), (-F.coalesce(F.col("_next") > F.col("_covered"), F.lit(True)).cast("int")).alias("names"),
+                             F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("booked")))
+    moments = (bookings.withColumns({"_before": until(-1), "_covered": until(0), "_next": F.lead("start_ts").over(in_order)})
+               .select(*day, F.explode(edges).alias("e")).where("e.names != 0 OR e.n > 0").groupBy(*day, F.col("e.at").alias("at"))
                .agg(F.sum("e.names").alias("names"), F.sum("e.n").alias("n"), F.sum("e.booked").alias("booked")))
     by_time = Window.partitionBy(*day).orderBy("at")
-    lasting = D.hours_between(F.col("at"), F.col("_next"))
+    lasting = D.seconds_between(F.col("at"), F.col("_next"))
     return (moments.withColumn("_next", F.lead("at").over(by_time)).withColumn("_running", F.sum("names").over(by_time))
             .groupBy(*day)
-            .agg(F.sum("n").alias("n_bookings"), F.sum("booked").alias("booked_hours"),
-                 F.sum(F.when(F.col("_running") > 0, lasting).otherwise(0.0)).alias("busy_hours"),
-                 F.sum(F.when(F.col("_running") > 1, lasting).otherwise(0.0)).alias("conflict_hours")))
+            .agg(F.sum("n").alias("n_bookings"), (F.sum("booked") / 3600.0).alias("booked_hours"),
+                 (F.sum(F.when(F.col("_running") > 0, lasting).otherwise(0)) / 3600.0).alias("busy_hours"),
+                 (F.sum(F.when(F.col("_running") > 1, lasting).otherwise(0)) / 3600.0).alias("conflict_hours")))
 
 
 def programme_day_gaps(sessions: DataFrame) -> DataFrame:

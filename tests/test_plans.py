@@ -87,3 +87,10 @@ def test_counting_for_a_fit_is_spread_over_tasks(spark):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Coalesce 1" not in plan
     counted.unpersist()
+
+
+def test_conflicting_bookings_need_no_table_of_names_after_sorting(spark, small_dir):
+    plan = _plan(spark, "timetable", "room_conflict_audit", small_dir).splitlines()
+    sorted_at = max(i for i, line in enumerate(plan) if "Window" in line)
+    grouped = [line for line in plan[:sorted_at] if "HashAggregate(keys=" in line]
+    assert grouped and not any("name#" in line.split("functions=")[0] for line in grouped)
