@@ -139,3 +139,18 @@ def test_weighted_confusion_equals_expanded_rows(spark):
     plain = M.confusion_matrix(spark.createDataFrame(expanded, "home string, predicted string")
                                ).first()
     assert tuple(weighted) == tuple(plain)
+
+
+def test_held_out_births_are_confused_alike_however_they_are_stored(spark):
+    births = M.recode_births(spark.range(600).selectExpr(
+        "id AS record_id", f"IF(id * 7 % 11 < 4 + id % 3, '{M.HOME_BIRTH}', 'other') AS child_birth", "id % 3 AS parity",
+        "IF(id % 5 = 0, 'Dutch', 'Other') AS etnicity", "element_at(array('25-34', '35+', '<25'), CAST(id % 7 % 3 + 1 AS int)) AS age_cat",
+        "IF(id % 4 = 0, 'rural', 'urban') AS urban"))
+    found = []
+    for rows in (births.coalesce(1), births.repartition(7)):
+        split = M.stratified_split(rows, "home", "record_id")
+        model = M.fit_logistic(split.where("is_train"))
+        stats = M.confusion_matrix(M.predict_logistic(model, split.where("NOT is_train"))).first()
+        found.append((list(model.coefficients), stats))
+    assert found[0] == found[1]
+    assert found[0][1].tp + found[0][1].fn + found[0][1].fp + found[0][1].tn == split.where("NOT is_train").count()
