@@ -136,7 +136,8 @@ def _predictor(profiles: dict[str, np.ndarray]):
                 scores.append(np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(np.float64))
             yield pd.DataFrame({"lang_pred": np.concatenate(langs), "score": np.concatenate(scores)})
 
-    return predict
+    # Else Spark repeats the prediction, in a Python worker of its own, for a filter on its result.
+    return predict.asNondeterministic()
 
 
 def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:

@@ -40,6 +40,13 @@ def test_language_without_labels_or_rows(spark):
     assert language.identify(none, language.learn_profiles(_labelled(spark))).count() == 0
 
 
+def test_a_filter_on_the_language_does_not_predict_again(spark):
+    docs = _labelled(spark)
+    found = language.identify(docs, language.learn_profiles(docs)).filter("lang_pred = 'north' AND score > 0.1")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 40
+
+
 def test_profiles_do_not_depend_on_partitions(spark):
     docs = _labelled(spark)
     one, many = language.learn_profiles(docs.coalesce(1)), language.learn_profiles(docs.repartition(7))
