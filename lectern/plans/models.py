@@ -216,9 +216,27 @@ def fit_logistic(rows: DataFrame, design: Design = BIRTH_DESIGN, weight: str | N
 
 
 def _fit_weighted(counted: DataFrame, weight: str, design: Design):
+    """Fit on one row per combination: its share of not_home births, weighted by its births.
+
+    The fit starts from these shares. From labels of 0 and 1 with large weights it would start
+    at the limits of the scale and not converge.
+    """
+    outside = F.sum(F.when(F.col("home") == NOT_HOME, F.col(weight)).otherwise(0.0))
+    shares = counted.where(F.col(weight) > 0).groupBy(*[c for c, _ in design.categorical]).agg(
+        (outside / F.sum(weight)).alias("label"), F.sum(weight).alias("_weight"))
     glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label",
-                                      regParam=0.0, maxIter=50, weightCol=weight)
-    return glm.fit(design.features(with_label(counted)))
+                                      regParam=0.0, maxIter=50, tol=1e-10, weightCol="_weight")
+    return glm.fit(design.features(shares))
+
+
+def _deviance(model) -> float:
+    """Residual deviance of the single births, whose labels are 0 and 1."""
+    def part(share: Column, fitted: Column) -> Column:
+        return F.when(share > 0, share * F.log(fitted)).otherwise(0.0)
+
+    share, fitted = F.col("label"), F.col("prediction")
+    fit = part(share, fitted) + part(1 - share, 1 - fitted)
+    return model.summary.predictions.agg(F.sum(F.col("_weight") * fit * -2)).first()[0]
 
 
 def logistic_table(spark: SparkSession, model, design: Design = BIRTH_DESIGN) -> DataFrame:
@@ -226,7 +244,7 @@ def logistic_table(spark: SparkSession, model, design: Design = BIRTH_DESIGN) ->
     estimates = [float(model.intercept)] + [float(v) for v in model.coefficients]
     se = list(s.coefficientStandardErrors)
     se = se[-1:] + se[:-1]
-    deviance = float(s.deviance)
+    deviance = _deviance(model)
     aic = deviance + 2 * len(estimates)
     rows = [(term, estimates[i], float(se[i]), estimates[i] / float(se[i]), deviance, aic)
             for i, term in enumerate([INTERCEPT] + design.terms)]
@@ -337,7 +355,7 @@ def bootstrap_validation(spark: SparkSession, rows: DataFrame, key: str = "recor
     counted = count_combinations(rows, counts, design)
     results = []
     for r in range(1, resamples + 1):
-        model = _fit_weighted(counted.where(F.col(f"_in{r}") > 0), f"_in{r}", design)
+        model = _fit_weighted(counted, f"_in{r}", design)
         scored = predict_logistic(model, counted.where(F.col(f"_out{r}") > 0), design)
         stats = confusion_matrix(scored, weight=f"_out{r}").first()
         results.append((r, stats.tp + stats.fn + stats.fp + stats.tn, stats.accuracy, stats.kappa))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lectern.plans import models as M
@@ -154,3 +155,16 @@ def test_held_out_births_are_confused_alike_however_they_are_stored(spark):
         found.append((list(model.coefficients), stats))
     assert found[0] == found[1]
     assert found[0][1].tp + found[0][1].fn + found[0][1].fp + found[0][1].tn == split.where("NOT is_train").count()
+
+
+def test_the_logistic_fit_does_not_depend_on_the_number_of_births(spark):
+    births = M.recode_births(spark.range(3000).selectExpr(
+        "id AS record_id", f"IF(id * 7 % 11 < 4 + id % 3, '{M.HOME_BIRTH}', 'other') AS child_birth", "id % 3 AS parity",
+        "IF(id % 5 = 0, 'Dutch', 'Other') AS etnicity", "element_at(array('25-34', '35+', '<25'), CAST(id % 7 % 3 + 1 AS int)) AS age_cat",
+        "IF(id % 4 = 0, 'rural', 'urban') AS urban"))
+    found = [M.fit_logistic(births.withColumn("n", F.lit(n)), weight="n") for n in (1.0, 100_000.0)]
+    assert list(found[0].coefficients) == pytest.approx(list(found[1].coefficients), abs=1e-6)
+    # The most likely model expects as many births outside the home as there are, in every category.
+    scored = found[1].transform(M.BIRTH_DESIGN.features(M.with_label(births)))
+    for row in scored.groupBy("pari").agg(F.sum("label").alias("seen"), F.sum("prediction").alias("expected")).collect():
+        assert row.expected == pytest.approx(row.seen, abs=1e-3)
